@@ -115,3 +115,22 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     value_q = F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_frac")
     per_q = per_q.select(*by, "_name", value_q.alias("_q"))
     return per_q.groupBy(*by).pivot("_name", names).agg(F.first("_q"))
+
+
+def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, out: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Running sum of ``value`` in a total order (rows up to and including each row).
+
+    Rows are range-partitioned and summed within each partition; each
+    partition then adds the totals of the partitions before it, read from a
+    table with one row per partition.
+    """
+    n_parts = partitions or _partitions(df)
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+    local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn("_local", F.sum(value).over(local))
+    totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_size"))
+    before = Window.partitionBy(F.lit(1)).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    joined = summed.join(F.broadcast(offsets), "_pid", "inner")
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")

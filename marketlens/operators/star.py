@@ -26,7 +26,10 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
     """One row per day in [start, end) with calendar attributes (ISO week and weekday)."""
     n_days = (end - start).days
     day = F.date_add(F.lit(start), F.col("id").cast("int"))
-    days = spark.range(0, n_days, 1, numPartitions=1).select(day.alias("date_day"))
+    return _calendar(spark.range(0, n_days, 1, numPartitions=1).select(day.alias("date_day")))
+
+
+def _calendar(days: DataFrame) -> DataFrame:
     iso_weekday = (F.weekday("date_day") + 1).cast("int")
     return days.select(
         date_key("date_day").alias("date_key"),
@@ -44,6 +47,21 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
     )
 
 
+def dim_date_for(orders: DataFrame) -> DataFrame:
+    """Calendar covering the orders' purchase years, one row per day.
+
+    The span runs from 1 January of the first purchase year to 31 December of
+    the last, generated with ``sequence`` from the two bounds, so its size
+    grows with the years covered, not with the orders.
+    """
+    bounds = orders.agg(F.min("purchased_at").alias("_lo"), F.max("purchased_at").alias("_hi"))
+    days = bounds.filter(F.col("_lo").isNotNull()).select(F.explode(F.sequence(
+        F.trunc(F.to_date("_lo"), "year"),
+        F.date_sub(F.add_months(F.trunc(F.to_date("_hi"), "year"), 12), 1),
+    )).alias("date_day"))
+    return _calendar(days)
+
+
 def dim_customer(customers: DataFrame, orders: DataFrame, regions: DataFrame,
                  centroids: DataFrame) -> DataFrame:
     """One row per person who placed an order, located by their latest order.

@@ -8,7 +8,10 @@ returns a lazy DataFrame; nothing is collected to the Spark driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.operators import inference, profiling, quality, reports
+from marketlens.plans.study import Study
 from marketlens.plans.warehouse import Warehouse
 
 
@@ -148,3 +151,270 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def freight_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery economics per customer state."""
     return _wh(spark, data_dir).freight_by_state
+
+
+# reports on the marts -------------------------------------------------------------
+def same_period_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders from January to August of each year against the previous year."""
+    return reports.same_period_growth(_wh(spark, data_dir).kpi_monthly)
+
+
+def top_late_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five customer states with the highest late rate, beside the overall share."""
+    return reports.top_late_states(_wh(spark, data_dir).fact_orders)
+
+
+def review_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review score shares within late and within on-time reviewed orders."""
+    return reports.review_mix(_wh(spark, data_dir).fact_orders)
+
+
+def mean_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean month-1 retention over cohorts of at least 500 people."""
+    return reports.mean_retention(_wh(spark, data_dir).cohort_retention)
+
+
+def pareto_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories in the A class of GMV, and all categories."""
+    return reports.pareto_cutoff(_wh(spark, data_dir).category_pareto)
+
+
+def worst_decile_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the worst late decile of sellers and its share of seller-orders."""
+    wh = _wh(spark, data_dir)
+    return reports.worst_decile_share(wh.seller_scorecard, wh.fact_order_items, wh.fact_orders)
+
+
+def late_vs_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order share, one-star rate and mean and median score, late against on time."""
+    return reports.late_vs_on_time(_wh(spark, data_dir).fact_orders)
+
+
+# profiles ----------------------------------------------------------------------------
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every raw column that has any, worst first."""
+    return profiling.null_profile(_wh(spark, data_dir).raw_tables)
+
+
+def distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct values per raw column and whether it is unique."""
+    return profiling.distinct_profile(_wh(spark, data_dir).raw_tables)
+
+
+def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct counts per raw column, for tables too large to count exactly."""
+    return profiling.approx_distinct_profile(_wh(spark, data_dir).raw_tables)
+
+
+def date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest value of each staged timestamp column."""
+    wh = _wh(spark, data_dir)
+    return profiling.date_ranges(wh.stg_orders, wh.stg_order_items, wh.stg_reviews)
+
+
+def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per purchase month, empty months filled, marked against the trend window."""
+    return profiling.monthly_volume(_wh(spark, data_dir).stg_orders)
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency and share of each order status, review score and payment type."""
+    wh = _wh(spark, data_dir)
+    return profiling.value_counts({
+        "order_status": (wh.stg_orders, F.col("order_status")),
+        "review_score": (wh.stg_reviews, F.col("review_score")),
+        "payment_type": (wh.stg_payments, F.col("payment_type")),
+    })
+
+
+def clipped_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-day histogram of actual and promised delivery days, tail folded in."""
+    return profiling.clipped_histogram(_wh(spark, data_dir).stg_orders)
+
+
+def duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median durations, tail, maximum and late share of dated orders."""
+    return profiling.duration_summary(_wh(spark, data_dir).stg_orders)
+
+
+def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate delivery-day quantiles per customer state and overall."""
+    wh = _wh(spark, data_dir)
+    return profiling.approx_delivery_quantiles(wh.stg_orders, wh.stg_customers)
+
+
+def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated review ids, review-order pairs and whole geolocation rows."""
+    wh = _wh(spark, data_dir)
+    return profiling.duplicate_profile(wh.raw["order_reviews"], wh.raw["geolocation"])
+
+
+def childless_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with no item, no payment or no review."""
+    wh = _wh(spark, data_dir)
+    return profiling.childless_orders(wh.stg_orders, {
+        "order_items": wh.stg_order_items, "order_payments": wh.stg_payments,
+        "order_reviews": wh.stg_reviews,
+    })
+
+
+def fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with several reviews or sellers, and the highest item number."""
+    wh = _wh(spark, data_dir)
+    return profiling.fanout_profile(wh.stg_reviews, wh.stg_order_items)
+
+
+def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories missing from the translation file."""
+    wh = _wh(spark, data_dir)
+    return profiling.unmapped_categories(wh.raw["products"], wh.raw["category_translation"])
+
+
+def exploration_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty named anomaly counts of the raw extracts as (rule, count)."""
+    return profiling.exploration_anomaly_report(_wh(spark, data_dir).raw_tables)
+
+
+# quality checks ------------------------------------------------------------------------
+def dup_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review ids that occur on more than one review row."""
+    return quality.dup_review_ids(_wh(spark, data_dir).stg_reviews)
+
+
+def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required key and identity columns that are NULL after staging."""
+    return quality.missing_required_values(_wh(spark, data_dir).raw_tables)
+
+
+def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged status, payment type, score and region values outside accepted lists."""
+    wh = _wh(spark, data_dir)
+    return quality.unexpected_values(wh.stg_orders, wh.stg_payments, wh.stg_reviews, wh.regions)
+
+
+def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item, payment and review rows whose key has no parent row."""
+    wh = _wh(spark, data_dir)
+    return quality.orphan_items(wh.stg_order_items, wh.stg_payments, wh.stg_reviews,
+                                wh.stg_orders, wh.stg_products, wh.stg_sellers)
+
+
+def duplicate_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated composite keys of items, payments and reviews."""
+    wh = _wh(spark, data_dir)
+    return quality.duplicate_composite_keys(wh.stg_order_items, wh.stg_payments, wh.stg_reviews)
+
+
+def negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative prices, freight or payments and review scores outside 1 to 5."""
+    wh = _wh(spark, data_dir)
+    return quality.negative_amounts(wh.stg_order_items, wh.stg_payments, wh.stg_reviews)
+
+
+def mart_expression_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows that break the marts' declared invariants."""
+    wh = _wh(spark, data_dir)
+    return quality.mart_expression_checks(wh.kpi_summary, wh.cohort_retention)
+
+
+def delivered_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders whose delivery time is earlier than the purchase time."""
+    return quality.delivered_before_purchase(_wh(spark, data_dir).fact_orders)
+
+
+def payment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payments differ from items plus freight by more than one unit."""
+    return quality.payment_mismatch(_wh(spark, data_dir).fact_orders)
+
+
+def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item against order GMV, latest reviews against reviewed orders, cohorts against people."""
+    wh = _wh(spark, data_dir)
+    return quality.reconcile_totals(wh.fact_order_items, wh.fact_orders, wh.latest_review,
+                                    wh.cohort_retention)
+
+
+# late-delivery study -------------------------------------------------------------------
+def study_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dated order: lateness, review, basket, payment, region and top category."""
+    return _wh(spark, data_dir).study_frame
+
+
+def lateness_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated order's lateness bucket from six right-closed bins."""
+    return inference.lateness_buckets(_wh(spark, data_dir).study_frame)
+
+
+def top_categories_or_other(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen most frequent top categories kept, the rest relabelled other."""
+    return inference.top_categories_or_other(_wh(spark, data_dir).study_frame)
+
+
+def late_rate_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rate with a 95% Wilson interval, overall and per customer region."""
+    return inference.late_rate_ci(_wh(spark, data_dir).fact_orders)
+
+
+def late_one_star_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late by one-star counts of reviewed dated orders, with totals and rates."""
+    return inference.late_one_star_crosstab(_wh(spark, data_dir).fact_orders)
+
+
+def lateness_dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-star rate and mean score per lateness bucket, empty buckets kept."""
+    return inference.lateness_dose_response(_wh(spark, data_dir).study_frame)
+
+
+def late_one_star_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-proportion test of one-star rates, late against on time, per region and overall."""
+    return inference.late_one_star_test(_wh(spark, data_dir).fact_orders)
+
+
+def score_independence_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square test of lateness against review score, with Cramér's V."""
+    return inference.score_independence_test(_wh(spark, data_dir).fact_orders)
+
+
+def score_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mann-Whitney test of late against on-time review scores."""
+    return inference.score_rank_test(_wh(spark, data_dir).fact_orders)
+
+
+def late_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-star comparison with lateness redefined as more than a day late."""
+    return inference.late_threshold_sensitivity(_wh(spark, data_dir).fact_orders)
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs per reviewed study order."""
+    return Study(_wh(spark, data_dir)).design.frame
+
+
+def logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit statistics of the logistic model of one-star reviews."""
+    return Study(_wh(spark, data_dir)).fit_summary()
+
+
+def logit_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratio, Wald interval and p-value per model term."""
+    return Study(_wh(spark, data_dir)).odds_ratios()
+
+
+def logit_marginal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average marginal effect per model term with a delta-method interval."""
+    return Study(_wh(spark, data_dir)).marginal_effects()
+
+
+def vif(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance inflation factor of each design term, largest first."""
+    return Study(_wh(spark, data_dir)).vif()
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train/test split holding out the same share of each label class."""
+    return Study(_wh(spark, data_dir)).split
+
+
+def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ROC AUC of the full and the lateness-only model."""
+    return Study(_wh(spark, data_dir)).holdout_auc()

@@ -20,8 +20,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import marts, rollups, staging, star
-from marketlens.sources.raw import RawTables
+from marketlens.operators import inference, marts, rollups, staging, star
+from marketlens.sources.raw import RAW_TABLES, RawTables
 
 
 class Warehouse:
@@ -30,6 +30,11 @@ class Warehouse:
         self.data_dir = data_dir
         self.raw = RawTables(spark, data_dir, check=check_schema)
 
+    @cached_property
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """Every raw extract by name, as landed (all text)."""
+        return {name: self.raw[name] for name in RAW_TABLES}
+
     # staging -----------------------------------------------------------
     @cached_property
     def stg_orders(self) -> DataFrame:
@@ -93,7 +98,7 @@ class Warehouse:
     # star schema -----------------------------------------------------------
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.dim_date(self.spark)
+        return star.dim_date_for(self.stg_orders)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -147,6 +152,11 @@ class Warehouse:
     def freight_by_state(self) -> DataFrame:
         return marts.freight_by_state(self.fact_orders)
 
+    # late-delivery study ---------------------------------------------------
+    @cached_property
+    def study_frame(self) -> DataFrame:
+        return inference.study_frame(self.fact_orders, self.fact_order_items, self.dim_product)
+
     CORE_MODELS = ("dim_date", "dim_customer", "dim_seller", "dim_product", "fact_orders",
                    "fact_order_items")
     ANALYTICS_MODELS = ("kpi_monthly", "kpi_summary", "cohort_retention", "rfm_segments",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import inference, profiling, quality, reports
+from marketlens.operators import experiments, inference, profiling, quality, reports
 from marketlens.plans.study import Study
 from marketlens.plans.warehouse import Warehouse
 
@@ -418,3 +418,49 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC AUC of the full and the lateness-only model."""
     return Study(_wh(spark, data_dir)).holdout_auc()
+
+
+# A/B test design -----------------------------------------------------------------------
+def eligible_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly dated, late, late-reviewed and late one-star orders in the experiment window."""
+    return experiments.eligible_traffic(_wh(spark, data_dir).fact_orders)
+
+
+def experiment_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-star baseline of late reviewed orders and monthly traffic per region."""
+    return experiments.experiment_baseline(_wh(spark, data_dir).fact_orders)
+
+
+def sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per arm to detect a five-point drop in each region's baseline."""
+    return experiments.sample_size(experiments.experiment_baseline(_wh(spark, data_dir).fact_orders))
+
+
+def mde_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and months of traffic needed per region and candidate effect."""
+    return experiments.mde_duration(experiments.experiment_baseline(_wh(spark, data_dir).fact_orders))
+
+
+def ab_test_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline, traffic and the smallest effect a test can detect within three months."""
+    return experiments.ab_test_plan(_wh(spark, data_dir).fact_orders)
+
+
+def aa_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False-positive behaviour of the z-test over hashed A/A splits of real customers."""
+    return experiments.aa_calibration(_wh(spark, data_dir).fact_orders)
+
+
+def empirical_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power to detect a planted five-point drop over hashed splits of real customers."""
+    return experiments.empirical_power(_wh(spark, data_dir).fact_orders)
+
+
+def srm_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample-ratio-mismatch test of hash-assigned customer experiments."""
+    return experiments.srm_check(_wh(spark, data_dir).fact_orders)
+
+
+def interim_looks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stopping at the first significant of ten looks against testing once."""
+    return experiments.interim_looks(_wh(spark, data_dir).fact_orders)

@@ -10,12 +10,18 @@ plain JVM column expression.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+# Worker-side helpers of this module travel by value, so executors run them
+# without the package being installed on their hosts.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Standard normal quantiles: two-sided 5% critical value and the 80%-power quantile.
 Z_975 = 1.959964
 Z_80 = 0.841621

@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from marketlens.functions.stats import Z_975, chi2_sf, normal_p_two_sided
 from marketlens.operators.inference import TOP_CATEGORIES, top_categories_or_other
 from marketlens.operators.ranking import with_row_index, with_running_sum
 
+# Worker-side helpers of this module travel by value, so executors run them
+# without the package being installed on their hosts.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_ITER = 200
 TOLERANCE = 1e-8
 # Base levels of the categorical terms.

@@ -7,12 +7,19 @@ returns a lazy DataFrame; nothing is collected to the Spark driver.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import experiments, inference, profiling, quality, reports
+from marketlens.plans import publish
 from marketlens.plans.study import Study
 from marketlens.plans.warehouse import Warehouse
+from marketlens.sources.raw import table_path
+from marketlens.sources.store import default_root
+from marketlens.streaming import incremental
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -464,3 +471,62 @@ def srm_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def interim_looks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stopping at the first significant of ten looks against testing once."""
     return experiments.interim_looks(_wh(spark, data_dir).fact_orders)
+
+
+def late_delivery_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's eighteen headline numbers from one population and one set of fits."""
+    return Study(_wh(spark, data_dir)).headline()
+
+
+# stored outputs ------------------------------------------------------------------------
+def seed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State-to-region and category patch lookups, typed and validated."""
+    return publish.seed_lookups(spark, data_dir)
+
+
+def raw_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land all eleven extracts as one published set; report their sizes."""
+    return publish.raw_landing(spark, data_dir, root)
+
+
+def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the six core tables and seven marts as one published set."""
+    return publish.warehouse_build(spark, data_dir, root)
+
+
+def warehouse_tests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run, store and grade the ten data checks."""
+    return publish.warehouse_tests(spark, data_dir, root)
+
+
+def mart_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export each mart as a CSV folder with a header; report rows written."""
+    return publish.mart_export(spark, data_dir, root)
+
+
+# incremental -----------------------------------------------------------------------------
+def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Per-job, per-input folder for checkpoints and kept results in the shared store."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return os.path.join(default_root(spark), job, digest)
+
+
+def orders_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly orders, delivered and late orders from the raw orders read as a stream."""
+    source = table_path(data_dir, "shop_orders") + "*"
+    return incremental.orders_monthly_stream(
+        spark, source, _state_dir(spark, "orders_stream_monthly", data_dir))
+
+
+def reviews_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest review per order, kept current from the raw reviews read as a stream."""
+    source = table_path(data_dir, "order_reviews") + "*"
+    return incremental.reviews_latest_stream(
+        spark, source, _state_dir(spark, "reviews_stream_latest", data_dir))
+
+
+def fact_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact kept current by month-by-month upserts instead of a rebuild."""
+    wh = _wh(spark, data_dir)
+    return incremental.merge_fact_orders(
+        spark, wh.raw_tables, _state_dir(spark, "fact_orders_merge", data_dir))

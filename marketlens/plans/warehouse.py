@@ -164,3 +164,7 @@ class Warehouse:
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def use_stored(self, name: str, frame: DataFrame) -> None:
+        """Serve model ``name`` from stored rows; models built after this read them."""
+        self.__dict__[name] = frame

@@ -1,0 +1,96 @@
+"""A keyed table kept current by idempotent upserts, stored as numbered snapshots.
+
+Version n of the table is version n-1 with every key of batch n replaced by
+the batch's row (rows of new keys are added). Each snapshot is written as a
+whole through Spark's output committer and only then recorded by a one-row
+marker ``published/version=<n>`` carrying the batch label. Hence:
+
+* applying a batch whose label is already recorded is a no-op, so a batch
+  replayed after a restart (a streaming micro-batch re-run with the same id,
+  or a merge job resumed mid-way) never duplicates or loses a key;
+* a write stopped part way leaves no marker; readers keep the last version.
+
+Without a table format that rewrites single files (such as a lakehouse
+format's MERGE), each upsert rewrites the whole table; the snapshot is read
+back, so the plan of version n never grows with n.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+
+    def _markers(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(os.path.join(self.path, "published"))
+        except Exception:
+            return None
+
+    def applied(self) -> dict[str, int]:
+        """Batch label -> version of every recorded batch (one row per batch)."""
+        markers = self._markers()
+        if markers is None:
+            return {}
+        return {r["label"]: r["version"] for r in markers.select("label", "version").collect()}
+
+    def latest_version(self) -> int | None:
+        versions = self.applied().values()
+        return max(versions) if versions else None
+
+    def _snapshot(self, version: int) -> str:
+        return os.path.join(self.path, "snapshots", f"v{version:08d}")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """A recorded version of the table (the latest by default)."""
+        version = self.latest_version() if version is None else version
+        if version is None:
+            raise LookupError(f"no version of {self.path} is recorded yet")
+        return self.spark.read.parquet(self._snapshot(version))
+
+    def _record(self, version: int, label: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(self._snapshot(version))
+        marker = self.spark.createDataFrame([(label,)], "label string")
+        marker.coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(self.path, "published", f"version={version}"))
+
+    def upsert(self, batch: DataFrame, label: str) -> bool:
+        """Replace or add the batch's keys; False when ``label`` was applied before.
+
+        ``batch`` holds at most one row per key.
+        """
+        applied = self.applied()
+        if label in applied:
+            return False
+        latest = max(applied.values()) if applied else None
+        if latest is None:
+            rows = batch
+        else:
+            keys = batch.select(*self.key).distinct()
+            rows = self.read(latest).join(keys, self.key, "left_anti").unionByName(batch)
+        self._record((latest or 0) + 1, label, rows)
+        return True
+
+    def replace(self, rows: DataFrame, label: str) -> bool:
+        """Record ``rows`` as the whole next version; False when ``label`` was applied before."""
+        applied = self.applied()
+        if label in applied:
+            return False
+        self._record(max(applied.values(), default=0) + 1, label, rows)
+        return True
+
+    def versions(self) -> DataFrame:
+        """Recorded batches as (version, label)."""
+        markers = self._markers()
+        if markers is None:
+            return self.spark.createDataFrame([], "version int, label string")
+        return markers.select(F.col("version").cast("int"), "label")

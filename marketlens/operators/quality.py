@@ -48,6 +48,16 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+# Reference SQL (DuckDB, raw extracts registered as views) for dup_review_ids.
+DUP_REVIEW_IDS_SQL = """
+SELECT trim(review_id, ' ') AS review_id, count(*) AS n_records
+FROM order_reviews
+WHERE trim(review_id, ' ') IS NOT NULL
+GROUP BY 1
+HAVING count(*) >= 2
+"""
+
+
 def dup_review_ids(reviews: DataFrame) -> DataFrame:
     """Review ids carried by two or more review rows, with the number of rows."""
     return (

@@ -16,6 +16,32 @@ from marketlens.functions.columns import ts_micros
 LAT_RANGE = (-34.0, 6.0)
 LNG_RANGE = (-74.0, -34.0)
 
+# Reference SQL (DuckDB, raw extracts registered as views) for order_items_rollup.
+ORDER_ITEMS_ROLLUP_SQL = """
+SELECT trim(order_id, ' ') AS order_id,
+       count(*) AS items_count,
+       count(DISTINCT trim(seller_id, ' ')) AS sellers_count,
+       CAST(sum(CAST(NULLIF(trim(price, ' '), '') AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS items_value,
+       CAST(sum(CAST(NULLIF(trim(freight_value, ' '), '') AS DECIMAL(10,2))) AS DECIMAL(20,2))
+           AS freight_value
+FROM order_items
+GROUP BY 1
+"""
+
+# Reference SQL (DuckDB, raw extracts registered as views) for zip_centroids.
+ZIP_CENTROIDS_SQL = """
+WITH pts AS (
+  SELECT trim(geolocation_zip_code_prefix, ' ') AS zip_prefix,
+         CAST(NULLIF(trim(geolocation_lat, ' '), '') AS DOUBLE) AS lat,
+         CAST(NULLIF(trim(geolocation_lng, ' '), '') AS DOUBLE) AS lng
+  FROM geolocation
+)
+SELECT zip_prefix, avg(lat) AS lat, avg(lng) AS lng, count(*) AS n_points
+FROM pts
+WHERE lat BETWEEN -34 AND 6 AND lng BETWEEN -74 AND -34
+GROUP BY zip_prefix
+"""
+
 
 def order_items_rollup(items: DataFrame) -> DataFrame:
     """Per order: item rows, distinct sellers, and exact sums of price and freight."""

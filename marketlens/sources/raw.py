@@ -126,3 +126,35 @@ class RawTables:
         if name in RAW_COLUMNS:
             return self[name]
         raise AttributeError(name)
+
+
+# CSV reader options for raw extracts: header row, RFC 4180 quoting with doubled
+# quotes, quoted newlines (review texts hold CRLF and blank lines), no trimming,
+# and a failure on any row that does not fit the declared columns.
+RAW_CSV_OPTIONS = {
+    "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "enforceSchema": "false", "mode": "FAILFAST", "nullValue": None, "emptyValue": "",
+}
+
+
+def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one raw extract from UTF-8 CSV with its declared all-text schema.
+
+    With ``enforceSchema`` off, Spark checks the header of every file against
+    the declared column names; a malformed row fails the read. An empty field
+    is read as an empty string, never as NULL, so blank and missing values
+    stay as distinct as the source file allows.
+    """
+    options = {k: v for k, v in RAW_CSV_OPTIONS.items() if v is not None}
+    return spark.read.schema(raw_schema(name)).options(**options).csv(path)
+
+
+def register_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
+    """Expose frames as temporary views so ad hoc SQL can run over them.
+
+    Parameters are passed with ``spark.sql(query, args={...})`` and named
+    ``:name`` in the query text.
+    """
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)

@@ -8,6 +8,7 @@ import shutil
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.plans import jobs, publish
 from marketlens.sources.raw import RAW_TABLES, SchemaMismatch
@@ -83,3 +84,22 @@ def test_snapshot_upsert_is_idempotent(spark, scratch):
     assert table.upsert(spark.createDataFrame([("b", 20), ("c", 3)], "k string, v int"), "b2")
     assert not table.upsert(spark.createDataFrame([("b", 99)], "k string, v int"), "b2")
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 20), ("c", 3)]
+
+
+def test_raw_csv_round_trip_keeps_text_exactly(spark, small_dir, scratch):
+    from marketlens.sources.raw import read_raw, read_raw_csv, register_views
+
+    for name in ("order_reviews", "order_customers"):
+        original = read_raw(spark, small_dir, name)
+        path = os.path.join(scratch, name)
+        original.write.options(header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
+                               ignoreTrailingWhiteSpace="false").csv(path)
+        back = read_raw_csv(spark, path, name)
+        assert back.count() == original.count()
+        # NULL and empty text both arrive as empty fields in CSV, so compare with NULL as empty.
+        norm = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in original.columns]
+        assert back.select(*norm).exceptAll(original.select(*norm)).count() == 0
+    register_views(spark, {"reviews_raw": read_raw(spark, small_dir, "order_reviews")})
+    hit = spark.sql("SELECT count(*) AS n FROM reviews_raw WHERE trim(review_score) = :s",
+                    args={"s": "5"}).first()["n"]
+    assert hit > 0

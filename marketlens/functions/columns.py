@@ -8,7 +8,7 @@ Ratios are computed as exact decimals and rounded half up once, on output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Whole seconds in a day without time zone, for fractional-day durations.
@@ -116,3 +116,15 @@ def date_key(c) -> Column:
     """yyyymmdd integer key of a timestamp or date."""
     d = F.to_date(col(c))
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add every column of a one-row frame (an overall aggregate) to each row of ``df``.
+
+    The frame becomes one uncorrelated scalar subquery: Spark runs it once,
+    reuses its result for every column taken from it and evaluates the
+    columns inside the projection, so no join is planned. A frame with more
+    than one row fails the query; an empty frame gives NULLs.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return df.select("*", *[packed[c].alias(c) for c in one_row.columns])

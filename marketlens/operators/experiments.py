@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import count_where, exact_ratio, month_start
+from marketlens.functions.columns import attach_scalars, count_where, exact_ratio, month_start
 from marketlens.functions.stats import (
     chi2_sf,
     cohen_n_per_arm,
@@ -153,7 +153,7 @@ def ab_test_plan(facts: DataFrame, effects: Sequence[int] = MDE_CANDIDATES,
     table = mde_duration(overall, effects)
     feasible = table.filter(F.col("months") <= max_months)
     best = feasible.agg(F.min_by(F.struct("mde_pp", "n_per_arm", "months"), "mde_pp").alias("_b"))
-    return overall.crossJoin(best).select(
+    return attach_scalars(overall, best).select(
         F.col("rate_window").alias("baseline"), F.col("monthly_mean").alias("monthly_traffic"),
         F.col("_b.mde_pp").alias("mde_pp"), F.col("_b.n_per_arm").alias("n_per_arm"),
         F.col("_b.months").alias("months"),
@@ -232,7 +232,7 @@ def empirical_power(facts: DataFrame, baseline: float | Column | None = None,
         base = facts.sparkSession.range(1).select(
             (baseline if isinstance(baseline, Column) else F.lit(float(baseline))).alias("_base"))
     clear_p = safe_div(F.lit(effect_pp / 100.0), F.col("_base"))
-    rows = orders.crossJoin(F.broadcast(base.select(clear_p.alias("_clear")))).select(
+    rows = attach_scalars(orders, base.select(clear_p.alias("_clear"))).select(
         "order_id", "customer_key", "_one", "_clear", _splits(splits)
     )
     a = arm_is_a(seed, F.col("split_no"), F.col("customer_key"))
@@ -285,7 +285,7 @@ def interim_looks(facts: DataFrame, splits: int = INTERIM_SPLITS, looks: int = L
     width = (F.col("_hi") - F.col("_lo")).cast("double") / looks
     look = F.when(width > 0, F.least(F.floor((secs - F.col("_lo")) / width) + 1, F.lit(looks))).otherwise(
         F.lit(1)).cast("int")
-    staged = window.crossJoin(F.broadcast(bounds)).select(
+    staged = attach_scalars(window, bounds).select(
         "customer_key", look.alias("_look"), (F.col("review_score") == 1).alias("_one")
     )
     cum = []

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import count_where
+from marketlens.functions.columns import attach_scalars, count_where
 from marketlens.functions.stats import (
     Z_975,
     chi2_sf,
@@ -234,13 +234,17 @@ def score_independence_test(facts: DataFrame) -> DataFrame:
     """Chi-square test of lateness against review score with Cramér's V.
 
     The full grid of present lateness values by present scores is built from
-    the two margins (at most 2 x 5 cells), so empty cells count as 0. Yates'
+    the two margins' level lists (at most 2 x 5 cells), so empty cells count as 0. Yates'
     correction (capped at |O - E|) applies only at one degree of freedom.
     """
     cells = score_counts(facts)
-    rows = cells.select("is_late").distinct()
-    cols = cells.select("review_score").distinct()
-    grid = rows.crossJoin(cols).join(cells, ["is_late", "review_score"], "left").fillna(0, ["o"])
+    # The present levels of each margin (at most 2 and 5 values) as two arrays;
+    # exploding both lists every cell of the table, observed or not.
+    levels = cells.agg(F.collect_set("is_late").alias("_rows"),
+                       F.collect_set("review_score").alias("_cols"))
+    grid = (levels.select(F.explode("_rows").alias("is_late"), "_cols")
+            .select("is_late", F.explode("_cols").alias("review_score"))
+            .join(cells, ["is_late", "review_score"], "left").fillna(0, ["o"]))
     one = Window.partitionBy(F.lit(1))
     grid = grid.select(
         "*",
@@ -300,7 +304,7 @@ def score_rank_test(facts: DataFrame) -> DataFrame:
         F.max(F.when(F.col("is_late"), F.col("_median"))).alias("median_late"),
         F.max(F.when(~F.col("is_late"), F.col("_median"))).alias("median_on_time"),
     )
-    return sums.crossJoin(medians).select(
+    return attach_scalars(sums, medians).select(
         F.col("n1d").cast("bigint").alias("n1"), F.col("n2d").cast("bigint").alias("n2"),
         "u", z.alias("z"), normal_p_two_sided(z).alias("p_value"), "median_late", "median_on_time",
         F.when(F.col("n1d") * F.col("n2d") > 0,

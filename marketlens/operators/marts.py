@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (
+    attach_scalars,
     count_where,
     exact_ratio,
     month_start,
@@ -193,7 +194,7 @@ def rfm_segments(facts: DataFrame) -> DataFrame:
         F.sum("items_value").cast("decimal(20,2)").alias("monetary"),
     )
     as_of = delivered.agg(F.date_add(F.to_date(F.max("purchased_at")), 1).alias("_as_of"))
-    scored = per_person.crossJoin(F.broadcast(as_of)).withColumn(
+    scored = attach_scalars(per_person, as_of).withColumn(
         "recency_days", F.datediff("_as_of", "last_order_date")
     ).drop("_as_of")
     scored = with_ntile(
@@ -314,8 +315,7 @@ def seller_scorecard(items: DataFrame, facts: DataFrame, sellers: DataFrame,
         listed, 10, [F.col("_late_rate").asc_nulls_last(), F.col("seller_key").asc()], "late_decile"
     )
     median = exact_quantiles(listed, "_late_rate", [0.5], names=["_median"])
-    scalars = market.crossJoin(median)
-    scored = listed.crossJoin(F.broadcast(scalars))
+    scored = attach_scalars(attach_scalars(listed, market), median)
     n_listed = F.col("_listed")
     pct_rank = F.when(n_listed <= 1, F.lit(0)).otherwise(
         exact_ratio(F.col("_gmv_rank") - 1, n_listed - 1)

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import blank_to_null, count_where
+from marketlens.functions.columns import attach_scalars, blank_to_null, count_where
 
 # Accepted values after staging (trimmed, lower-case codes; regions in exact case).
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "invoiced", "processing",
@@ -216,8 +216,9 @@ def reconcile_totals(items: DataFrame, facts: DataFrame, reviews_latest: DataFra
     parts = []
     for name, left, right in (("gmv", gmv_left, gmv_right), ("reviews", rev_left, rev_right),
                               ("cohorts", coh_left, coh_right)):
-        parts.append(left.select(F.col("v").alias("left_value")).crossJoin(
-            right.select(F.col("v").alias("right_value"))
+        parts.append(attach_scalars(
+            left.select(F.col("v").alias("left_value")),
+            right.select(F.col("v").alias("right_value")),
         ).select(F.lit(name).alias("measure"), "left_value", "right_value",
                  F.col("left_value").eqNullSafe(F.col("right_value")).alias("matches")))
     return _union_all(parts)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,23 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Store range-partitioned rows once so every later use sees the same partitions.
+
+    Range bounds come from sampling the input; when the input's row order is
+    not fixed (it follows a shuffle), two evaluations can draw different
+    bounds and disagree on which rows share a partition. A reliable
+    checkpoint in the session's checkpoint folder fixes the partitions and
+    survives lost executors; without a checkpoint folder the rows are
+    persisted instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def with_row_index(df: DataFrame, order: Sequence[Column], out: str = "_row",
                    total: str | None = None, partitions: int | None = None) -> DataFrame:
     """Add a 0-based global position in the given order (ties in arbitrary order).
@@ -38,9 +56,9 @@ def with_row_index(df: DataFrame, order: Sequence[Column], out: str = "_row",
     n_parts = partitions or _partitions(df)
     sorted_rows = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     numbered = sorted_rows.withColumn("_mid", F.monotonically_increasing_id())
-    numbered = numbered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
+    numbered = _materialize(numbered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
-    )
+    ))
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     one = Window.partitionBy(F.lit(1))
     before = one.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -126,7 +144,8 @@ def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, out: st
     table with one row per partition.
     """
     n_parts = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _materialize(
+        df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = ranged.withColumn("_local", F.sum(value).over(local))
     totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_size"))

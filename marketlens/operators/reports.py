@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import count_where, exact_ratio
+from marketlens.functions.columns import attach_scalars, count_where, exact_ratio
 from marketlens.operators.marts import kpi_summary, seller_orders
 
 # Months of the year compared by the same-period growth report.
@@ -54,7 +54,7 @@ def top_late_states(facts: DataFrame, k: int = 5) -> DataFrame:
     rank_no = F.row_number().over(
         Window.partitionBy(F.lit(1)).orderBy(F.col("_rate").desc(), F.col("customer_state").asc_nulls_last())
     )
-    return top.crossJoin(overall).select(
+    return attach_scalars(top, overall).select(
         rank_no.cast("int").alias("rank_no"),
         "customer_state",
         "customer_region",
@@ -104,7 +104,7 @@ def worst_decile_share(scorecard: DataFrame, items: DataFrame, facts: DataFrame)
         count_where(F.col("is_late")).alias("all_late"),
     )
     n_worst = worst.agg(F.count(F.lit(1)).alias("sellers"))
-    return n_worst.crossJoin(totals).select(
+    return attach_scalars(n_worst, totals).select(
         "sellers", "their_orders", "all_orders",
         F.try_divide(F.col("their_orders").cast("double"), F.col("all_orders").cast("double"))
         .alias("order_share"),

@@ -28,6 +28,25 @@ FROM order_items
 GROUP BY 1
 """
 
+# Reference SQL (DuckDB, raw extracts registered as views) for order_payments_rollup.
+ORDER_PAYMENTS_ROLLUP_SQL = """
+WITH p AS (
+  SELECT trim(order_id, ' ') AS order_id,
+         CAST(NULLIF(trim(payment_sequential, ' '), '') AS INTEGER) AS seq,
+         lower(trim(payment_type, ' ')) AS ptype,
+         CAST(NULLIF(trim(payment_installments, ' '), '') AS INTEGER) AS inst,
+         CAST(NULLIF(trim(payment_value, ' '), '') AS DECIMAL(10,2)) AS val
+  FROM order_payments
+)
+SELECT order_id,
+       CAST(sum(val) AS DECIMAL(20,2)) AS payment_value,
+       max(inst) AS max_installments,
+       count(*) AS payment_rows,
+       arg_min(ptype, ROW(val IS NULL, -val, seq IS NULL, seq)) AS payment_type_primary
+FROM p
+GROUP BY order_id
+"""
+
 # Reference SQL (DuckDB, raw extracts registered as views) for zip_centroids.
 ZIP_CENTROIDS_SQL = """
 WITH pts AS (

@@ -15,6 +15,7 @@ from marketlens.sources.raw import RAW_TABLES
 CASES = [
     ("order_items_rollup", rollups.ORDER_ITEMS_ROLLUP_SQL, ["order_id"]),
     ("zip_centroids", rollups.ZIP_CENTROIDS_SQL, ["zip_prefix"]),
+    ("order_payments_rollup", rollups.ORDER_PAYMENTS_ROLLUP_SQL, ["order_id"]),
     ("dup_review_ids", quality.DUP_REVIEW_IDS_SQL, ["review_id"]),
 ]
 
@@ -37,8 +38,13 @@ def _frame(spark, data_dir: str, name: str):
 def _normalise(df: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
-        if c not in keys:
-            out[c] = pd.to_numeric(out[c].astype("object"), errors="coerce").astype("float64")
+        if c in keys:
+            continue
+        numeric = pd.to_numeric(out[c].astype("object"), errors="coerce")
+        if numeric.notna().sum() == out[c].notna().sum():
+            out[c] = numeric.astype("float64")
+        else:
+            out[c] = out[c].astype("object").where(out[c].notna(), None)
     return out.sort_values(keys).reset_index(drop=True)
 
 

@@ -157,4 +157,5 @@ def without_near_duplicates(docs: DataFrame, scratch: Scratch, *, shingle: int,
     """
     found = near_duplicates(docs, scratch, shingle=shingle, max_bits=max_bits)
     first = found.where("id = component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(scratch.keep(first, "first"), "doc_id", "left_semi")
+    # The ids grow with the corpus, so they are never broadcast.
+    return docs.join(scratch.keep(first, "first").hint("merge"), "doc_id", "left_semi").select(*docs.columns)

@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components, local_roots
+from marketlens.llm.runs import complete_runs
 from marketlens.llm.storage import Scratch
 
 BITS = 64
 HASH_SEED = 42
 _BLOCK = 1 << 16  # shingles whose bits are counted at once
 _PAIRS = 1 << 22  # pairs compared at once
-_ROWS = 1 << 18  # index rows gathered before they are compared
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -57,23 +57,6 @@ def _with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int
     return docs.select(F.col(id_col).cast("long").alias("id"), hashed(F.col(text_col)).alias("print"))
 
 
-def _complete_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Gather sorted batches into larger tables that never split the rows of one key."""
-    held: list[tuple[np.ndarray, ...]] = []
-    rows = 0
-    for batch in batches:
-        held.append(tuple(c.to_numpy(zero_copy_only=False) for c in batch.columns))
-        rows += batch.num_rows
-        if rows >= _ROWS:
-            columns = tuple(map(np.concatenate, zip(*held, strict=True)))
-            cut = int(np.searchsorted(columns[0], columns[0][-1]))
-            if cut:
-                yield tuple(c[:cut] for c in columns)
-            held, rows = [tuple(c[cut:] for c in columns)], 0
-    if held:
-        yield tuple(map(np.concatenate, zip(*held, strict=True)))
-
-
 def _links_in(key: np.ndarray, prints: np.ndarray, ids: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all rows connected within these runs: (id, smallest connected id), not every pair."""
     nodes, node = np.unique(ids, return_inverse=True)
@@ -123,8 +106,8 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, *, id_col: str = "doc_id"
              .repartition("key").sortWithinPartitions("key"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, found, ids in _complete_runs(batches):
-            a, b = _links_in(key, found, ids, max_bits)
+        for table in complete_runs(batches):
+            a, b = _links_in(*(c.to_numpy() for c in table.columns), max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     # Several fingerprints of one repeated id already share a node.

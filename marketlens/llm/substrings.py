@@ -32,10 +32,10 @@ from marketlens.llm.suffixes import common_with_previous, suffix_array
 LENGTH = 50
 _GRAM = 24
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 21  # bytes of text keyed at once
-_FLUSH = 1 << 26  # bytes of text after which a task hands on what it has gathered
+_BLOCK = 1 << 19  # bytes of text keyed at once
+_FLUSH = 1 << 24  # bytes of text after which a task hands on what it has gathered
 _BUCKET = 1 << 23  # bytes of input text per group of keys
-_SORTED = 1 << 22  # bytes of distinct stretches in one suffix array
+_SORTED = 1 << 20  # bytes of distinct stretches in one suffix array
 
 
 def _keys(text: np.ndarray) -> np.ndarray:
@@ -97,7 +97,8 @@ def _block(held: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, ...]:
 
 
 def _bucket(key: np.ndarray, buckets: int) -> np.ndarray:
-    return ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    """Even groups of keys, which are minima and so crowd at small values before they are mixed."""
+    return ((key * np.uint64(_BASE) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
 def _split(values: dict[str, np.ndarray], by: np.ndarray) -> Iterator[tuple[int, dict[str, np.ndarray]]]:

@@ -35,6 +35,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 19  # bytes of text keyed at once
 _FLUSH = 1 << 24  # bytes of text after which a task hands on what it has gathered
 _BUCKET = 1 << 23  # bytes of input text per group of keys
+_HELD = 1 << 21  # keys or ranges that a task gathers before it hands them on
 _SORTED = 1 << 20  # bytes of distinct stretches in one suffix array
 
 
@@ -132,6 +133,25 @@ def _groups(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Iterat
             yield {n: np.frombuffer(b"".join(part.column(n).to_pylist()), kind) for n, kind in kinds.items()}
 
 
+class _ByRow:
+    """Gathers values over the groups of a task, to hand them on in one part per document."""
+
+    def __init__(self, names: list[str]):
+        self.names, self.held, self.size = names, [], 0
+
+    def add(self, row: np.ndarray, *values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        self.held.append((row, *values))
+        self.size += len(row)
+        if self.size >= _HELD:
+            yield from self.rest()
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        if self.held:
+            row, *values = map(np.concatenate, zip(*self.held, strict=True))
+            self.held, self.size = [], 0
+            yield _packed(_split(dict(zip(self.names, values, strict=True)), row), self.names, "row")
+
+
 def _gathered(frame: DataFrame) -> DataFrame:
     return frame.repartition("bucket").sortWithinPartitions("bucket")
 
@@ -157,19 +177,22 @@ def _shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
         return _packed(_split({"key": key, "row": row}, _bucket(key, buckets)), ["key", "row"], "bucket")
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = _ByRow(["keys"])
         for group in _groups(batches, {"key": np.uint64, "row": np.int64}):
             turn = np.argsort(group["key"])
             key, row = group["key"][turn], group["row"][turn]
             first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
             many = np.minimum.reduceat(row, first) != np.maximum.reduceat(row, first)
             kept = np.repeat(many, np.diff(np.append(first, len(key))))
-            yield _packed(_split({"keys": key[kept]}, row[kept]), ["keys"], "row")
+            yield from out.add(row[kept], key[kept])
+        yield from out.rest()
 
     keys = rows.select("row", "text").mapInArrow(keyed, _schema(["key", "row"], "bucket"))
     return _gathered(keys).mapInArrow(shared, _schema(["keys"], "row"))
 
 
-_STRETCH = {"key": np.uint64, "doc": np.int64, "row": np.int64, "start": np.int64, "strings": np.int64}
+# What is sent of a stretch beside its text; a text has under 2**31 bytes. Half a key is enough inside a bucket.
+_STRETCH = {"key": np.uint32, "doc": np.int64, "row": np.int64, "start": np.uint32, "strings": np.uint32}
 
 
 def _gather_stretches(rows: DataFrame, buckets: int) -> DataFrame:
@@ -184,7 +207,8 @@ def _gather_stretches(rows: DataFrame, buckets: int) -> DataFrame:
 
         def with_text() -> Iterator[tuple[int, dict[str, np.ndarray]]]:
             for bucket, v in _split(values | {"begin": begins}, _bucket(values["key"], buckets)):
-                yield bucket, v | {"bytes": text[_spread(v["begin"], v["strings"] + LENGTH - 1)]}
+                sent = {name: v[name].astype(kind) for name, kind in _STRETCH.items()}
+                yield bucket, sent | {"bytes": text[_spread(v["begin"], v["strings"] + LENGTH - 1)]}
 
         return _packed(with_text(), names, "bucket")
 
@@ -243,7 +267,9 @@ def repeated_strings(doc: np.ndarray, strings: np.ndarray, text: bytes) -> np.nd
 def _repeats(gathered: DataFrame) -> DataFrame:
     """``(row, from, to)``: ranges of bytes to remove, in parts."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges = _ByRow(["from", "to"])
         for g in _groups(batches, _STRETCH | {"bytes": np.uint8}):
+            g |= {name: g[name].astype(np.int64) for name in ("start", "strings")}
             sizes = g["strings"] + LENGTH - 1
             begins = sizes.cumsum() - sizes
             turn = np.argsort(g["key"], kind="stable")
@@ -265,8 +291,8 @@ def _repeats(gathered: DataFrame) -> DataFrame:
                 length = np.diff(edges)[gone[edges[:-1]]]
                 place = _spread(g["start"][part], strings)[run]
                 out.append((g["row"][part][owner[run]], place, place + length - 1 + LENGTH))
-            row, start, end = map(np.concatenate, zip(*out, strict=True))
-            yield _packed(_split({"from": start, "to": end}, row), ["from", "to"], "row")
+            yield from ranges.add(*map(np.concatenate, zip(*out, strict=True)))
+        yield from ranges.rest()
 
     return gathered.mapInArrow(found, _schema(["from", "to"], "row"))
 

@@ -134,22 +134,32 @@ def _groups(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Iterat
 
 
 class _ByRow:
-    """Gathers values over the groups of a task, to hand them on in one part per document."""
+    """Gathers values over the groups of a task, to hand them on by groups of documents."""
 
-    def __init__(self, names: list[str]):
-        self.names, self.held, self.size = names, [], 0
+    def __init__(self, names: list[str], buckets: int):
+        self.names, self.buckets, self.held, self.size = ["row", *names], buckets, [], 0
 
-    def add(self, row: np.ndarray, *values: np.ndarray) -> Iterator[pa.RecordBatch]:
-        self.held.append((row, *values))
-        self.size += len(row)
+    def add(self, *values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        self.held.append(values)
+        self.size += len(values[0])
         if self.size >= _HELD:
             yield from self.rest()
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         if self.held:
-            row, *values = map(np.concatenate, zip(*self.held, strict=True))
+            values = dict(zip(self.names, map(np.concatenate, zip(*self.held, strict=True)), strict=True))
             self.held, self.size = [], 0
-            yield _packed(_split(dict(zip(self.names, values, strict=True)), row), self.names, "row")
+            yield _packed(_split(values, _bucket(values["row"].view(np.uint64), self.buckets)), self.names, "bucket")
+
+
+def _per_row(frame: DataFrame, kinds: dict[str, type]) -> DataFrame:
+    """One row per document from what :class:`_ByRow` handed on."""
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, {"row": np.int64} | kinds):
+            row = group.pop("row")
+            yield _packed(_split(group, row), [*kinds], "row")
+
+    return _gathered(frame).mapInArrow(joined, _schema([*kinds], "row"))
 
 
 def _gathered(frame: DataFrame) -> DataFrame:
@@ -157,7 +167,7 @@ def _gathered(frame: DataFrame) -> DataFrame:
 
 
 def _shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
-    """``(row, keys)``: the keys of each document that another one has too, in parts."""
+    """``(row, keys)``: the keys of each document that another one has too."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         size = 0
@@ -177,7 +187,7 @@ def _shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
         return _packed(_split({"key": key, "row": row}, _bucket(key, buckets)), ["key", "row"], "bucket")
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = _ByRow(["keys"])
+        out = _ByRow(["keys"], buckets)
         for group in _groups(batches, {"key": np.uint64, "row": np.int64}):
             turn = np.argsort(group["key"])
             key, row = group["key"][turn], group["row"][turn]
@@ -188,7 +198,8 @@ def _shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
         yield from out.rest()
 
     keys = rows.select("row", "text").mapInArrow(keyed, _schema(["key", "row"], "bucket"))
-    return _gathered(keys).mapInArrow(shared, _schema(["keys"], "row"))
+    found = _gathered(keys).mapInArrow(shared, _schema(["row", "keys"], "bucket"))
+    return _per_row(found, {"keys": np.uint64})
 
 
 # What is sent of a stretch beside its text; a text has under 2**31 bytes. Half a key is enough inside a bucket.
@@ -217,7 +228,7 @@ def _gather_stretches(rows: DataFrame, buckets: int) -> DataFrame:
         size = 0
         for batch in batches:
             row, doc = (batch.column(c).to_numpy() for c in ("row", "doc"))
-            wanted = [np.unique(np.frombuffer(b"".join(k), np.uint64)) for k in batch.column("keys").to_pylist()]
+            wanted = [np.unique(np.frombuffer(k, np.uint64)) for k in batch.column("keys").to_pylist()]
             texts = batch.column("text").to_pylist()
             for text, owner, offset, start, strings, key in stretches(texts):
                 edges = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1], [True]))) if len(owner) else [0]
@@ -264,10 +275,10 @@ def repeated_strings(doc: np.ndarray, strings: np.ndarray, text: bytes) -> np.nd
     return smallest[_spread(begins[which], strings)] < np.repeat(doc, strings)
 
 
-def _repeats(gathered: DataFrame) -> DataFrame:
-    """``(row, from, to)``: ranges of bytes to remove, in parts."""
+def _repeats(gathered: DataFrame, buckets: int) -> DataFrame:
+    """``(row, from, to)``: the ranges of bytes to remove from each document."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranges = _ByRow(["from", "to"])
+        ranges = _ByRow(["from", "to"], buckets)
         for g in _groups(batches, _STRETCH | {"bytes": np.uint8}):
             g |= {name: g[name].astype(np.int64) for name in ("start", "strings")}
             sizes = g["strings"] + LENGTH - 1
@@ -294,7 +305,8 @@ def _repeats(gathered: DataFrame) -> DataFrame:
             yield from ranges.add(*map(np.concatenate, zip(*out, strict=True)))
         yield from ranges.rest()
 
-    return gathered.mapInArrow(found, _schema(["from", "to"], "row"))
+    ranges = gathered.mapInArrow(found, _schema(["row", "from", "to"], "bucket"))
+    return _per_row(ranges, {"from": np.int64, "to": np.int64})
 
 
 def _without(text: bytes, start: np.ndarray, end: np.ndarray) -> tuple[bytes, int]:
@@ -319,16 +331,15 @@ def without_repeats(docs: DataFrame, scratch: Scratch, *, id_col: str = "doc_id"
         "row", F.xxhash64("doc", "text"))
     total = docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
     buckets = total // _BUCKET + 1
-    shared = scratch.keep(_shared_keys(rows, buckets), "shared").groupBy("row").agg(F.collect_list("keys").alias("keys"))
+    shared = scratch.keep(_shared_keys(rows, buckets), "shared")
     gathered = _gather_stretches(rows.join(shared.hint("merge"), "row"), buckets)
-    ranges = scratch.keep(_repeats(gathered), "ranges").groupBy("row").agg(
-        F.collect_list("from").alias("from"), F.collect_list("to").alias("to"))
+    ranges = scratch.keep(_repeats(gathered, buckets), "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, *spans in zip(*(batch.column(c).to_pylist() for c in ("text", "from", "to")), strict=True):
-                start, end = (np.frombuffer(b"".join(s or ()), np.int64) for s in spans)
+                start, end = (np.frombuffer(s or b"", np.int64) for s in spans)
                 out.append((len(text), *(_without(text, start, end) if len(start) else (text, 0))))
             size, kept, n = zip(*out, strict=True) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays(

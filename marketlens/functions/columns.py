@@ -44,8 +44,10 @@ def to_int(c) -> Column:
 
 
 def to_money(c) -> Column:
-    """Exact two-place money from text such as '58.9', '58.90' or '58'."""
-    return blank_to_null(c).cast("decimal(10,2)")
+    """Exact two-place money from text such as '58.9', '58.90' or '58'; finer amounts fail instead of being rounded."""
+    text = blank_to_null(c)
+    finer = F.raise_error(F.concat(F.lit("money with more than two decimals: "), text)).cast("decimal(10,2)")
+    return F.when(text.rlike(r"\.\d\d\d*[1-9]"), finer).otherwise(text.cast("decimal(10,2)"))
 
 
 def lower_text(c) -> Column:

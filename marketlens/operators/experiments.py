@@ -109,7 +109,9 @@ def experiment_baseline(facts: DataFrame, group: str = "customer_region",
         F.min_by("_month", F.struct((-F.col("_n")).alias("_neg"), "_month")).alias("max_month"),
         F.max("_n").alias("max_count"),
     )
-    joined = rates.join(traffic, ["_all", group], "left")
+    # Null-safe: orders without a region are a group of their own.
+    joined = rates.join(traffic.withColumnsRenamed({"_all": "_of_all", group: "_of"}),
+                        (F.col("_all") == F.col("_of_all")) & F.col(group).eqNullSafe(F.col("_of")), "left")
     return joined.select(group, "rate_all", "rate_window", "monthly_mean", "min_month", "min_count",
                          "max_month", "max_count")
 
@@ -187,6 +189,11 @@ def unit_outcomes(facts: DataFrame) -> DataFrame:
     )
 
 
+def _spread(units: DataFrame) -> DataFrame:
+    """Deal units over all cores before each becomes many rows; a set number keeps them from being merged again."""
+    return units.repartition(units.sparkSession.sparkContext.defaultParallelism, "customer_key")
+
+
 def _splits(n: int) -> Column:
     return F.explode(F.sequence(F.lit(1), F.lit(n))).alias("split_no")
 
@@ -195,7 +202,7 @@ def aa_calibration(facts: DataFrame, splits: int = AA_SPLITS, seed: int = SEED,
                    alpha: float = ALPHA) -> DataFrame:
     """Repeated A/A splits of real customers: the z-test's false-positive behaviour."""
     units = unit_outcomes(facts)
-    rows = units.select("customer_key", "orders", "one_star", _splits(splits))
+    rows = _spread(units).select("customer_key", "orders", "one_star", _splits(splits))
     a = arm_is_a(seed, F.col("split_no"), F.col("customer_key"))
     per_split = rows.groupBy("split_no").agg(
         F.sum(F.when(a, F.col("orders")).otherwise(0)).alias("n_a"),
@@ -232,7 +239,7 @@ def empirical_power(facts: DataFrame, baseline: float | Column | None = None,
         base = facts.sparkSession.range(1).select(
             (baseline if isinstance(baseline, Column) else F.lit(float(baseline))).alias("_base"))
     clear_p = safe_div(F.lit(effect_pp / 100.0), F.col("_base"))
-    rows = attach_scalars(orders, base.select(clear_p.alias("_clear"))).select(
+    rows = attach_scalars(_spread(orders), base.select(clear_p.alias("_clear"))).select(
         "order_id", "customer_key", "_one", "_clear", _splits(splits)
     )
     a = arm_is_a(seed, F.col("split_no"), F.col("customer_key"))

@@ -151,7 +151,7 @@ def lateness_dose_response(study: DataFrame, edges: Sequence[int] = LATENESS_EDG
         "bucket_no", "bucket", orders.alias("orders"), one.alias("one_star"),
         safe_div(one, orders).alias("rate"), safe_div("_sum", orders).alias("mean_score"),
         lo.alias("ci_low"), hi.alias("ci_high"),
-    )
+    ).orderBy("bucket_no")
 
 
 def _reviewed_dated(facts: DataFrame) -> DataFrame:
@@ -170,10 +170,11 @@ def two_proportion_columns(z_crit: float = Z_975) -> list[Column]:
     def inv(v: Column) -> Column:
         return safe_div(F.lit(1.0), v)
 
-    rr = F.when((x1 > 0) & (x2 > 0), safe_div(p1, p2))
+    # A ratio is undefined only over zero; its interval also when a cell is empty.
+    rr = safe_div(p1, p2)
     rr_se = F.sqrt(inv(x1) - inv(n1) + inv(x2) - inv(n2))
     a, b, c, dd = x1, n1 - x1, x2, n2 - x2
-    odds = F.when((a > 0) & (b > 0) & (c > 0) & (dd > 0), safe_div(a * dd, b * c))
+    odds = safe_div(a * dd, b * c)
     or_se = F.sqrt(inv(a) + inv(b) + inv(c) + inv(dd))
     return [
         p1.alias("p1"), p2.alias("p2"), z.alias("z"), normal_p_two_sided(z).alias("p_value"),
@@ -181,11 +182,11 @@ def two_proportion_columns(z_crit: float = Z_975) -> list[Column]:
         (d - F.sqrt(F.pow(p1 - l1, 2) + F.pow(u2 - p2, 2))).alias("diff_low"),
         (d + F.sqrt(F.pow(u1 - p1, 2) + F.pow(p2 - l2, 2))).alias("diff_high"),
         rr.alias("risk_ratio"),
-        F.exp(F.log(rr) - z_crit * rr_se).alias("rr_low"),
-        F.exp(F.log(rr) + z_crit * rr_se).alias("rr_high"),
+        F.exp(F.log(F.nullif(rr, F.lit(0.0))) - z_crit * rr_se).alias("rr_low"),
+        F.exp(F.log(F.nullif(rr, F.lit(0.0))) + z_crit * rr_se).alias("rr_high"),
         odds.alias("odds_ratio"),
-        F.exp(F.log(odds) - z_crit * or_se).alias("or_low"),
-        F.exp(F.log(odds) + z_crit * or_se).alias("or_high"),
+        F.exp(F.log(F.nullif(odds, F.lit(0.0))) - z_crit * or_se).alias("or_low"),
+        F.exp(F.log(F.nullif(odds, F.lit(0.0))) + z_crit * or_se).alias("or_high"),
     ]
 
 
@@ -295,7 +296,7 @@ def score_rank_test(facts: DataFrame) -> DataFrame:
         F.sum(F.pow("t", 3) - F.col("t")).alias("ties"),
     )
     n = F.col("n1d") + F.col("n2d")
-    var = F.col("n1d") * F.col("n2d") / 12 * (n + 1 - F.col("ties") / (n * (n - 1)))
+    var = F.col("n1d") * F.col("n2d") / 12 * (n + 1 - F.coalesce(safe_div(F.col("ties"), n * (n - 1)), F.lit(0.0)))
     z = F.when(var > 0, F.greatest(F.lit(0.0), F.abs(F.col("u") - F.col("n1d") * F.col("n2d") / 2) - 0.5)
                / F.sqrt(var))
     medians = median_of_counts(

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (
@@ -22,6 +22,7 @@ from marketlens.functions.columns import (
     count_where,
     exact_ratio,
     month_start,
+    plain_ratio,
     rounded_ratio,
     sum_where,
 )
@@ -50,17 +51,13 @@ def _round_dec(c, places: int, dtype: str = "decimal(20,2)"):
     return F.round(c, places).cast(dtype)
 
 
-def kpi_monthly(facts: DataFrame, start: dt.date = TREND_START, end: dt.date = TREND_END) -> DataFrame:
-    """Monthly sales, delivery and review KPIs with month-on-month and 12-row growth.
-
-    The month filter runs before the lags, and lags count rows, not months, so
-    a gap in the series compares with the previous present month.
-    """
+def _monthly_measures(facts: DataFrame, start: dt.date, end: dt.date, *keys: str) -> DataFrame:
+    """Counts and sums behind the monthly KPIs, per purchase month and further keys."""
     delivered = F.col("is_delivered")
-    monthly = (
+    return (
         facts.withColumn("month_start", month_start("purchased_at"))
         .filter(F.col("month_start").between(F.lit(start), F.lit(end)))
-        .groupBy("month_start")
+        .groupBy("month_start", *keys)
         .agg(
             F.count(F.lit(1)).alias("orders"),
             count_where(delivered).alias("delivered_orders"),
@@ -74,6 +71,26 @@ def kpi_monthly(facts: DataFrame, start: dt.date = TREND_START, end: dt.date = T
             sum_where("freight_value", delivered).cast("decimal(20,2)").alias("_freight"),
         )
     )
+
+
+def _monthly_ratios() -> list[Column]:
+    return [
+        _round_dec(exact_ratio("gmv", "delivered_orders"), 2).alias("aov"),
+        "customers",
+        rounded_ratio("_on_time", "_dated", 4).alias("on_time_rate"),
+        rounded_ratio("_review_sum", "_reviews", 3).alias("avg_review"),
+        rounded_ratio("_one_star", "_reviews", 4).alias("one_star_rate"),
+        rounded_ratio("_freight", F.col("gmv") + F.col("_freight"), 4).alias("freight_share"),
+    ]
+
+
+def kpi_monthly(facts: DataFrame, start: dt.date = TREND_START, end: dt.date = TREND_END) -> DataFrame:
+    """Monthly sales, delivery and review KPIs with month-on-month and 12-row growth.
+
+    The month filter runs before the lags, and lags count rows, not months, so
+    a gap in the series compares with the previous present month.
+    """
+    monthly = _monthly_measures(facts, start, end)
     by_month = _single().orderBy("month_start")
     return monthly.select(
         F.date_format("month_start", "yyyy-MM").alias("year_month"),
@@ -81,12 +98,7 @@ def kpi_monthly(facts: DataFrame, start: dt.date = TREND_START, end: dt.date = T
         "orders",
         "delivered_orders",
         "gmv",
-        _round_dec(exact_ratio("gmv", "delivered_orders"), 2).alias("aov"),
-        "customers",
-        rounded_ratio("_on_time", "_dated", 4).alias("on_time_rate"),
-        rounded_ratio("_review_sum", "_reviews", 3).alias("avg_review"),
-        rounded_ratio("_one_star", "_reviews", 4).alias("one_star_rate"),
-        rounded_ratio("_freight", F.col("gmv") + F.col("_freight"), 4).alias("freight_share"),
+        *_monthly_ratios(),
         F.round(exact_ratio("gmv", F.lag("gmv").over(by_month)) - 1, 4)
         .cast("double").alias("gmv_mom"),
         F.round(exact_ratio("orders", F.lag("orders", 12).over(by_month)) - 1, 4)
@@ -143,6 +155,63 @@ def kpi_summary(facts: DataFrame) -> DataFrame:
     )
 
 
+def kpi_monthly_by_region(facts: DataFrame, start: dt.date = TREND_START, end: dt.date = TREND_END) -> DataFrame:
+    """The monthly KPIs of each customer region; growth compares calendar months of the same region.
+
+    Orders without a region form a group of their own. A month without orders
+    has no row, and growth against it is NULL.
+    """
+    measures = _monthly_measures(facts, start, end, "customer_region").withColumns({
+        "gmv": F.coalesce("gmv", F.lit(0).cast("decimal(20,2)")),
+        "_month": F.year("month_start") * 12 + F.month("month_start")})
+    months = Window.partitionBy("customer_region").orderBy("_month")
+
+    def growth(name: str, back: int) -> Column:
+        return F.round(exact_ratio(name, F.max(name).over(months.rangeBetween(-back, -back))) - 1, 4).cast("double")
+
+    return measures.select(
+        F.date_format("month_start", "yyyy-MM").alias("year_month"), "month_start", "customer_region", "orders",
+        "delivered_orders", "gmv", *_monthly_ratios(), growth("gmv", 1).alias("gmv_mom"),
+        growth("orders", 12).alias("orders_yoy"))
+
+
+def seller_state_flows(items: DataFrame, facts: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Delivered orders, sales and lateness per lane from seller state to customer state.
+
+    An order counts once on a lane however many items it has there.
+    """
+    orders = facts.select("order_id", "customer_state", "delivery_days", F.col("is_late").alias("late"))
+    homes = sellers.select(F.col("seller_id").alias("seller_key"), F.col("state").alias("seller_state"))
+    lanes = (items.where("is_delivered").join(orders, "order_id").join(homes, "seller_key", "left")
+             .groupBy("order_id", "seller_state", "customer_state", "late", "delivery_days")
+             .agg(F.sum("price").alias("price"), F.sum("freight_value").alias("freight")))
+    totals = lanes.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("price").cast("decimal(20,2)").alias("gmv"),
+        F.sum("freight").cast("decimal(20,2)").alias("freight"), count_where(F.col("late")).alias("late_orders"),
+        F.count("late").alias("orders_with_delivery_date"),
+        F.avg(F.col("delivery_days").cast("double")).alias("avg_delivery_days"))
+    return totals.select("seller_state", "customer_state", "orders", "gmv", "freight", "late_orders",
+                         "orders_with_delivery_date",
+                         plain_ratio("late_orders", "orders_with_delivery_date").alias("late_rate"), "avg_delivery_days")
+
+
+def cohort_revenue(facts: DataFrame) -> DataFrame:
+    """Delivered sales of each acquisition cohort per month since its first order, beside its retention."""
+    month = month_start("purchased_at")
+    active = facts.where(~F.col("order_status").isin(*INACTIVE_STATUSES))
+    joined = active.groupBy("customer_key").agg(F.min(month).alias("cohort_month"))
+    sales = (facts.where("is_delivered").join(joined, "customer_key")
+             .groupBy("cohort_month", F.months_between(month, "cohort_month").cast("int").alias("month_index"))
+             .agg(F.count(F.lit(1)).alias("delivered_orders"), F.sum("items_value").alias("gmv")))
+    cells = cohort_retention(facts).select("cohort_month", "month_index", "cohort_size", "active_customers", "retention_pct")
+    money = F.coalesce("gmv", F.lit(0)).cast("decimal(20,2)")
+    so_far = Window.partitionBy("cohort_month").orderBy("month_index")
+    rows = cells.join(sales, ["cohort_month", "month_index"], "left").withColumns({
+        "delivered_orders": F.coalesce("delivered_orders", F.lit(0)), "gmv": money})
+    rows = rows.withColumn("cumulative_gmv", F.sum("gmv").over(so_far).cast("decimal(20,2)"))
+    return rows.withColumn("gmv_per_customer", _round_dec(exact_ratio("cumulative_gmv", "cohort_size"), 2))
+
+
 def cohort_retention(facts: DataFrame, start: dt.date = TREND_START,
                      end: dt.date = TREND_END) -> DataFrame:
     """Acquisition cohorts by first active month and the share active in later months.

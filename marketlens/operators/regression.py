@@ -42,8 +42,10 @@ TOP_PAYMENTS = 3
 # Test share and seed of the stratified train/test split.
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
-# A coefficient beyond this size means the likelihood has no finite maximum (separation).
-SEPARATION_LIMIT = 30.0
+# Mean p(1 - p) over a term's rows under which the term predicts the label perfectly (separation).
+SEPARATED = 1e-6
+# Condition number of the scaled Hessian from which on terms can't be told apart.
+SINGULAR = 1e12
 
 NUMERIC_TERMS = ["is_late", "log_items_value", "freight_ratio", "items_count", "promised_days",
                  "multi_seller"]
@@ -192,9 +194,9 @@ def fit_logit(rows: DataFrame, terms: list[str], binary: set[str] | None = None,
               max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> LogitModel:
     """Unpenalised logistic regression of ``label`` on an intercept and ``terms``.
 
-    Converged means the log-likelihood changed by less than ``tol``; a
-    singular Hessian, a non-finite step or a diverging coefficient
-    (separation) ends the fit unconverged.
+    Converged means the log-likelihood changed by less than ``tol``. Terms that
+    can't be told apart, a non-finite step or separation (fitted probabilities
+    at 0 or 1 wherever some term isn't 0) end the fit unconverged.
     """
     rows = rows.select("label", *terms).persist()
     try:
@@ -202,11 +204,14 @@ def fit_logit(rows: DataFrame, terms: list[str], binary: set[str] | None = None,
         beta = np.zeros(k)
         prev = None
         converged, n, ll, h = False, 0, None, None
-        it = 0
+        it, squares = 0, None
         for it in range(1, max_iter + 1):
             g, h, ll, n = _newton_partials(rows, terms, beta)
             if n == 0:
                 break
+            squares = 4 * np.diag(h) if squares is None else squares  # at first every p(1 - p) is 1/4
+            if np.any(np.diag(h) < SEPARATED * squares):
+                break
             if prev is not None and abs(ll - prev) < tol:
                 converged = True
                 break
@@ -218,11 +223,12 @@ def fit_logit(rows: DataFrame, terms: list[str], binary: set[str] | None = None,
                 break
             beta = beta + step
             prev = ll
-            if np.max(np.abs(beta)) > SEPARATION_LIMIT:
-                break
         model = LogitModel(terms, set(binary or ()), n, False, iterations=it)
         if not converged or h is None:
             return model
+        scale = np.sqrt(np.diag(h))
+        if not np.linalg.cond(h / np.outer(scale, scale)) < SINGULAR:
+            return model
         try:
             cov = np.linalg.inv(h)
         except np.linalg.LinAlgError:
@@ -337,7 +343,7 @@ def variance_inflation(spark, rows: DataFrame, terms: list[str]) -> DataFrame:
     """VIF per term: the diagonal of the inverse correlation matrix of the terms.
 
     Sums and cross products are accumulated per partition in one pass; a
-    constant term or a singular correlation matrix gives NULL.
+    constant term, or one that others determine exactly, gives NULL.
     """
     k = len(terms)
 
@@ -366,14 +372,13 @@ def variance_inflation(spark, rows: DataFrame, terms: list[str]) -> DataFrame:
     idx = np.where(usable)[0]
     if len(idx):
         corr = cov[np.ix_(idx, idx)] / np.outer(sd[idx], sd[idx])
-        try:
-            inv = np.linalg.inv(corr)
-            if np.linalg.cond(corr) < 1e12:
-                for pos, i in enumerate(idx):
-                    v = float(inv[pos, pos])
-                    values[i] = v if np.isfinite(v) and v > 0 else None
-        except np.linalg.LinAlgError:
-            pass
+        # Directions without variance show which terms determine each other; the rest keep finite values.
+        size, direction = np.linalg.eigh(corr)
+        flat = size < 1e-10 * size.max()
+        bound = (direction[:, flat] ** 2).sum(axis=1) > 1e-8
+        inverse = (direction[:, ~flat] ** 2 / size[~flat]).sum(axis=1)
+        for pos, i in enumerate(idx):
+            values[i] = None if bound[pos] else float(inverse[pos])
     df = spark.createDataFrame([(t, values[i]) for i, t in enumerate(terms)], "term string, vif double")
     return df.orderBy(F.col("vif").desc_nulls_first())
 

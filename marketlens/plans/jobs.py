@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import experiments, inference, profiling, quality, reports
+from marketlens.operators import experiments, inference, marts, profiling, quality, reports
 from marketlens.plans import publish
 from marketlens.plans.study import Study
 from marketlens.plans.warehouse import Warehouse
@@ -286,10 +286,40 @@ def exploration_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.exploration_anomaly_report(_wh(spark, data_dir).raw_tables)
 
 
+# further marts ---------------------------------------------------------------------
+def kpi_monthly_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly KPIs per customer region."""
+    return marts.kpi_monthly_by_region(_wh(spark, data_dir).fact_orders)
+
+
+def seller_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and lateness per lane from seller state to customer state."""
+    wh = _wh(spark, data_dir)
+    return marts.seller_state_flows(wh.fact_order_items, wh.fact_orders, wh.stg_sellers)
+
+
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered sales per acquisition cohort and month since first order."""
+    return marts.cohort_revenue(_wh(spark, data_dir).fact_orders)
+
+
+SELLERS_BY_TIER = """
+SELECT seller_region, tier, count(*) AS sellers, CAST(sum(gmv) AS decimal(20,2)) AS gmv,
+       avg(late_rate) AS avg_late_rate
+FROM seller_scorecard WHERE orders >= :min_orders GROUP BY seller_region, tier
+"""
+
+
+def mart_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers, sales and lateness by seller region and tier, asked of the stored marts in SQL."""
+    return publish.ask_marts(spark, data_dir, SELLERS_BY_TIER, {"min_orders": 20}, _state_dir(spark, "marts", data_dir))
+
+
 # quality checks ------------------------------------------------------------------------
 def dup_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review ids that occur on more than one review row."""
-    return quality.dup_review_ids(_wh(spark, data_dir).stg_reviews)
+    """Review ids that occur on more than one review row, also stored as an audit table."""
+    failing = quality.dup_review_ids(_wh(spark, data_dir).stg_reviews)
+    return publish.audited(spark, "dup_review_ids", failing)
 
 
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ so the reported counts are counts of what was actually written.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from marketlens.operators import quality
 from marketlens.plans.warehouse import Warehouse
 from marketlens.sources.raw import (RAW_COLUMNS, RAW_TABLES, SchemaMismatch, read_raw,
                                     schema_problems, table_path)
-from marketlens.sources.store import TableStore, default_root, new_run_id
+from marketlens.sources.store import TableStore, default_root, new_run_id, stored_once
 
 # Accepted region names of the state lookup.
 REGIONS = quality.REGIONS
@@ -181,6 +182,7 @@ def warehouse_tests(spark: SparkSession, data_dir: str, root: str | None = None)
     store = _store(spark, root)
     wh = Warehouse(spark, data_dir)
     run_id = new_run_id()
+    wh.use_stored("fact_orders", stored_once(wh.fact_orders, "fact_orders"))
     stored: dict[str, DataFrame] = {}
     for name, frame in check_frames(wh).items():
         try:
@@ -199,6 +201,30 @@ def warehouse_tests(spark: SparkSession, data_dir: str, root: str | None = None)
                                   quality.grade_column("check_name", "failures").alias("status"))
 
 
+def audited(spark: SparkSession, name: str, failing: DataFrame, root: str | None = None) -> DataFrame:
+    """Store a check's failing rows as an audit table of their own and return them."""
+    store = _store(spark, root)
+    run_id = store.write_set(f"audit-{name}", {name: failing})
+    return spark.read.schema(failing.schema).parquet(store.run_path(f"audit-{name}", run_id, name))
+
+
+def ask_marts(spark: SparkSession, data_dir: str, query: str, values: Mapping[str, object],
+              root: str | None = None) -> DataFrame:
+    """Run SQL over the built core tables and marts under their own names.
+
+    ``values`` fill the query's named parameters (``:name``). They are bound as
+    literals after parsing, so they can't change the query; a parameter
+    without a value fails it.
+    """
+    warehouse_build(spark, data_dir, root)
+    asking = spark.newSession()
+    run_id, models, _ = _store(spark, root).current_run("warehouse")
+    for name in models:
+        path = _store(spark, root).run_path("warehouse", run_id, name)
+        asking.read.parquet(path).createOrReplaceTempView(name)
+    return asking.sql(query, args=dict(values))
+
+
 # mart export ----------------------------------------------------------------------
 def mart_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write each mart as a CSV folder (header, UTF-8, NULL as empty) and count its rows.
@@ -208,6 +234,7 @@ def mart_export(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """
     out = os.path.join(root or default_root(spark), "exports")
     wh = Warehouse(spark, data_dir)
+    wh.use_stored("fact_orders", stored_once(wh.fact_orders, "fact_orders"))
     reports = []
     for name in Warehouse.ANALYTICS_MODELS:
         path = os.path.join(out, name)

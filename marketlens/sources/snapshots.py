@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.sources.store import read_if_there
+
 
 class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
@@ -31,10 +33,7 @@ class SnapshotTable:
         self.key = list(key)
 
     def _markers(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(os.path.join(self.path, "published"))
-        except Exception:
-            return None
+        return read_if_there(self.spark, os.path.join(self.path, "published"))
 
     def applied(self) -> dict[str, int]:
         """Batch label -> version of every recorded batch (one row per batch)."""

@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ STORE_FOLDER = "marketlens"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and stored tables.
 
-    ``spark.checkpoint.dir`` (or a checkpoint folder set on the context) comes
-    first; a session without one stores under its table warehouse folder.
+    This is ``spark.checkpoint.dir`` or a checkpoint folder set on the context.
+    A local session without one gets a temporary folder; on a cluster that
+    would not be shared, so a missing setting fails.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -37,7 +40,28 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    return spark.conf.get("spark.sql.warehouse.dir")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def stored_once(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame that several steps use to the shared folder and read it back."""
+    path = os.path.join(default_root(frame.sparkSession), "steps", f"{name}-{new_run_id()}")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def default_root(spark: SparkSession) -> str:
@@ -100,10 +124,9 @@ class TableStore:
     def current_run(self, table_set: str) -> tuple[str, list[str], str]:
         """(run id, tables, format) of the latest published run of a set."""
         path = os.path.join(self._set_dir(table_set), "published")
-        try:
-            markers = self.spark.read.parquet(path)
-        except Exception as exc:
-            raise NothingPublished(table_set) from exc
+        markers = read_if_there(self.spark, path)
+        if markers is None:
+            raise NothingPublished(table_set)
         latest = markers.orderBy(F.col("run_id").desc()).limit(1).collect()
         if not latest:
             raise NothingPublished(table_set)

@@ -17,21 +17,23 @@ recognised and skipped, which makes the sink exactly-once.
   ranking as the batch ``latest_review``. ``min_by`` over the ranking key is
   a streaming aggregate whose state is one row per order, so the result is
   the same whatever order the rows arrive in.
-* :func:`merge_fact_orders` - keeps the order fact current by upserting
-  batches of orders (here: each purchase month) by order id.
+* :func:`merge_fact_orders` - keeps the order fact current by replacing the
+  purchase months whose inputs changed.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import count_where, month_start
+from marketlens.functions.columns import attach_scalars, count_where, month_start
 from marketlens.operators import rollups, staging, star
 from marketlens.sources.raw import raw_schema
 from marketlens.sources.snapshots import SnapshotTable
+from marketlens.sources.store import new_run_id, read_if_there
 
 
 def _raw_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int) -> DataFrame:
@@ -89,39 +91,61 @@ def reviews_latest_stream(spark: SparkSession, source: str, out_dir: str, *,
     return table.read()
 
 
-def order_batches(raw_orders: DataFrame) -> list[str]:
-    """Batch labels of the raw orders: purchase months (first seven characters), in order."""
-    label = F.substring(F.col("order_purchase_timestamp"), 1, 7)
-    rows = raw_orders.select(label.alias("label")).distinct().orderBy("label").collect()
-    return [r["label"] for r in rows]
+def _month_digests(orders: DataFrame, customers: DataFrame, children: list[DataFrame], lookup: DataFrame) -> DataFrame:
+    """``(month, digest)``: what each purchase month's order facts depend on, as one checksum.
+
+    A row counts in the month of its order, so a new or changed item, payment,
+    review or customer changes the digest as an order does.
+    """
+    def checked(frame: DataFrame) -> Column:
+        return F.xxhash64(*frame.columns).cast("decimal(38,0)").alias("check")
+
+    months = orders.select("order_id", "customer_id", F.date_format("purchased_at", "yyyy-MM").alias("month"))
+    own = orders.select(F.date_format("purchased_at", "yyyy-MM").alias("month"), checked(orders))
+    linked = [child.select("order_id", checked(child)).join(months, "order_id") for child in children]
+    linked.append(customers.select("customer_id", checked(customers)).join(months, "customer_id"))
+    rows = reduce(DataFrame.unionByName, [own, *(x.select("month", "check") for x in linked)])
+    sums = rows.groupBy("month").agg(F.concat_ws("-", F.count(F.lit(1)), F.sum("check")).alias("digest"))
+    same = lookup.agg(F.concat_ws("-", F.sum(checked(lookup))).alias("lookup"))
+    return attach_scalars(sums, same).select("month", F.concat_ws("/", "digest", "lookup").alias("digest"))
 
 
 def merge_fact_orders(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Upsert the order fact month by month; resumes after a stop, skips applied months.
+    """Bring the stored order fact up to date; only purchase months with changed inputs are computed and written.
 
-    Each batch's orders are staged and joined with only their own items,
-    payments and reviews (semi-joins on the batch's order ids), so a batch
-    recomputes exactly the orders it carries.
+    A batch is a purchase month with the digest of everything that its facts
+    depend on. Late orders, and later changes to an applied month's orders,
+    items, payments or reviews, give a new digest and so a new batch. All
+    open batches are written in one step and recorded after it: a run that
+    stops half-way leaves the table as it was, and the next one repeats it.
     """
-    table = SnapshotTable(spark, out_dir, ["order_id"])
-    customers = staging.stg_customers(raw["order_customers"])
-    items = staging.stg_order_items(raw["order_items"])
-    payments = staging.stg_payments(raw["order_payments"])
-    reviews = staging.stg_reviews(raw["order_reviews"])
-    regions = staging.stg_state_region(raw["state_region"])
-    applied = table.applied()
-    label_col = F.substring(F.col("order_purchase_timestamp"), 1, 7)
-    for label in order_batches(raw["shop_orders"]):
-        if label in applied:
-            continue
-        orders = staging.stg_orders(raw["shop_orders"].filter(label_col == label))
-        ids = orders.select("order_id")
+    orders, customers = staging.stg_orders(raw["shop_orders"]), staging.stg_customers(raw["order_customers"])
+    items, payments = staging.stg_order_items(raw["order_items"]), staging.stg_payments(raw["order_payments"])
+    reviews, regions = staging.stg_reviews(raw["order_reviews"]), staging.stg_state_region(raw["state_region"])
+    digests = _month_digests(orders, customers, [items, payments, reviews], regions).collect()  # one row per month
+    current = {(row["month"], row["digest"]) for row in digests}
+    markers_path = os.path.join(out_dir, "applied")
+    markers = read_if_there(spark, markers_path)
+    applied = {} if markers is None else {
+        (row["month"], row["digest"]): row["run"] for row in
+        markers.groupBy("month", "digest").agg(F.max("run").alias("run")).collect()}
+    if open_ := sorted(current - applied.keys()):
+        run = new_run_id()
+        batch = orders.where(F.date_format("purchased_at", "yyyy-MM").isin([month for month, _ in open_]))
+        ids = batch.select("order_id")
         facts = star.fact_orders(
-            orders, customers,
+            batch, customers,
             rollups.order_items_rollup(items.join(ids, "order_id", "left_semi")),
             rollups.order_payments_rollup(payments.join(ids, "order_id", "left_semi")),
             rollups.latest_review(reviews.join(ids, "order_id", "left_semi")),
             regions,
         )
-        table.upsert(facts, label)
-    return table.read()
+        month = F.date_format("purchased_at", "yyyy-MM").alias("purchase_month")
+        facts.select("*", month).write.partitionBy("purchase_month").parquet(os.path.join(out_dir, "facts", run))
+        recorded = spark.createDataFrame([(*batch, run) for batch in open_], "month string, digest string, run string")
+        recorded.coalesce(1).write.mode("append").parquet(markers_path)
+        applied |= dict.fromkeys(open_, run)
+    paths = [os.path.join(out_dir, "facts", applied[batch], f"purchase_month={batch[0]}") for batch in sorted(current)]
+    empty = star.fact_orders(orders, customers, rollups.order_items_rollup(items), rollups.order_payments_rollup(payments),
+                             rollups.latest_review(reviews), regions)
+    return spark.read.schema(empty.schema).parquet(*paths) if paths else empty

@@ -2,8 +2,9 @@
 
 ``data_dir`` is a directory holding the raw extracts as ``<table>.parquet``.
 Each job wires a :class:`~marketlens.plans.warehouse.Warehouse` over it and
-returns a lazy DataFrame; nothing but bounded aggregates reaches the Spark
-driver. The stored-output jobs (landing, warehouse build and checks, mart
+returns a DataFrame; nothing but bounded aggregates reaches the Spark
+driver. Jobs that rank, fit models or need an input several times run a part of
+their work when called. The stored-output jobs (landing, warehouse build and checks, mart
 export, the two streams and the incremental order fact) write when called,
 under the session's shared store, and return a report read from what they
 wrote.

@@ -16,6 +16,7 @@ so the reported counts are counts of what was actually written.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Mapping
 from functools import reduce
@@ -29,6 +30,8 @@ from marketlens.sources.raw import (RAW_COLUMNS, RAW_TABLES, SchemaMismatch, rea
                                     schema_problems, table_path)
 from marketlens.sources.store import TableStore, default_root, new_run_id, stored_once
 
+_LOG = logging.getLogger(__name__)
+
 # Accepted region names of the state lookup.
 REGIONS = quality.REGIONS
 
@@ -187,8 +190,8 @@ def warehouse_tests(spark: SparkSession, data_dir: str, root: str | None = None)
     for name, frame in check_frames(wh).items():
         try:
             stored[name] = store.write("checks", run_id, name, frame)
-        except Exception:
-            continue
+        except Exception:  # reported as an error; the other checks still run
+            _LOG.exception("check %s could not be computed", name)
     store.publish("checks", run_id, list(stored), "parquet")
     reports = []
     for name in CHECKS:

@@ -180,9 +180,10 @@ def seller_state_flows(items: DataFrame, facts: DataFrame, sellers: DataFrame) -
 
     An order counts once on a lane however many items it has there.
     """
-    orders = facts.select("order_id", "customer_state", "delivery_days", F.col("is_late").alias("late"))
+    orders = facts.where("is_delivered").select(
+        "order_id", "customer_state", "delivery_days", F.col("is_late").alias("late"))
     homes = sellers.select(F.col("seller_id").alias("seller_key"), F.col("state").alias("seller_state"))
-    lanes = (items.where("is_delivered").join(orders, "order_id").join(homes, "seller_key", "left")
+    lanes = (items.join(orders, "order_id").join(homes, "seller_key", "left")
              .groupBy("order_id", "seller_state", "customer_state", "late", "delivery_days")
              .agg(F.sum("price").alias("price"), F.sum("freight_value").alias("freight")))
     totals = lanes.groupBy("seller_state", "customer_state").agg(
@@ -330,14 +331,12 @@ def category_pareto(items: DataFrame, products: DataFrame) -> DataFrame:
 def seller_orders(items: DataFrame, facts: DataFrame) -> DataFrame:
     """Delivered (seller, order) pairs with the seller's GMV and the order's outcome.
 
-    The join and the grouping share the ``order_id`` partitioning, so grouping
-    by (seller, order) after the join adds no exchange.
+    ``items`` need only order, seller and price; the rest comes from the order
+    fact. The join and the grouping share the ``order_id`` partitioning, so
+    grouping by (seller, order) after the join adds no exchange.
     """
-    delivered_items = items.filter(F.col("is_delivered")).select(
-        "order_id", "seller_key", "price", "is_late", "review_score"
-    )
-    durations = facts.select("order_id", "delivery_days")
-    joined = delivered_items.join(durations, "order_id", "left")
+    delivered = facts.where("is_delivered").select("order_id", "is_late", "review_score", "delivery_days")
+    joined = items.select("order_id", "seller_key", "price").join(delivered, "order_id")
     return joined.groupBy("order_id", "seller_key").agg(
         F.sum("price").cast("decimal(20,2)").alias("gmv"),
         F.max("is_late").alias("is_late"),

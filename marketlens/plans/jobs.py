@@ -13,19 +13,23 @@ wrote.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import experiments, inference, marts, profiling, quality, reports
+from marketlens.operators import (comments, dashboard, experiments, inference, late_risk, marts, profiling, quality,
+                                  reports)
 from marketlens.plans import publish
 from marketlens.plans.study import Study
 from marketlens.plans.warehouse import Warehouse
 from marketlens.sources.raw import table_path
-from marketlens.sources.store import default_root
+from marketlens.sources.store import default_root, stored_once
 from marketlens.streaming import incremental
 
+_LOG = logging.getLogger(__name__)
+
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, data_dir)
@@ -194,7 +198,7 @@ def pareto_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_decile_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of the worst late decile of sellers and its share of seller-orders."""
     wh = _wh(spark, data_dir)
-    return reports.worst_decile_share(wh.seller_scorecard, wh.fact_order_items, wh.fact_orders)
+    return reports.worst_decile_share(wh.seller_scorecard, wh.sold_items, wh.fact_orders)
 
 
 def late_vs_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +300,7 @@ def kpi_monthly_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and lateness per lane from seller state to customer state."""
     wh = _wh(spark, data_dir)
-    return marts.seller_state_flows(wh.fact_order_items, wh.fact_orders, wh.stg_sellers)
+    return marts.seller_state_flows(wh.sold_items, wh.fact_orders, wh.stg_sellers)
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,6 +320,52 @@ def mart_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.ask_marts(spark, data_dir, SELLERS_BY_TIER, {"min_orders": 20}, _state_dir(spark, "marts", data_dir))
 
 
+# dashboard and memo -------------------------------------------------------------------
+def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures for every choice of month, customer region and category."""
+    wh = _wh(spark, data_dir)
+    return dashboard.dashboard_kpis(wh.sold_items, wh.fact_orders, wh.dim_product)
+
+
+def seller_detail_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's months beside the marketplace, for the seller page."""
+    wh = _wh(spark, data_dir)
+    return dashboard.seller_detail_monthly(wh.sold_items, wh.fact_orders, wh.dim_product)
+
+
+def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where late and on-time orders spend their days, per customer region."""
+    wh = _wh(spark, data_dir)
+    return dashboard.delivery_stage_times(wh.fact_orders, wh.stg_order_items)
+
+
+def memo_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach and effect of the insight memo's four recommendations."""
+    wh = _wh(spark, data_dir)
+    wh.use_stored("fact_orders", stored_once(wh.fact_orders, "fact_orders"))
+    scorecard = stored_once(wh.seller_scorecard, "seller_scorecard")
+    return dashboard.memo_impact(wh.fact_orders, marts.seller_orders(wh.sold_items, wh.fact_orders), scorecard)
+
+
+def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and phrases of review comments beside one-star scores and late deliveries."""
+    wh = _wh(spark, data_dir)
+    return comments.review_terms(wh.fact_orders, wh.stg_reviews)
+
+
+def late_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-delivery risk of newer orders, learnt from older ones; the average precision is logged."""
+    wh = _wh(spark, data_dir)
+    homes = (wh.stg_orders.select("order_id", "customer_id")
+             .join(wh.stg_customers.select("customer_id", "zip_prefix"), "customer_id")
+             .join(wh.zip_centroids, "zip_prefix")
+             .select("order_id", F.col("lat").alias("home_lat"), F.col("lng").alias("home_lng")))
+    features = late_risk.purchase_features(wh.fact_orders, wh.sold_items, wh.dim_product, wh.dim_seller, homes)
+    scores = stored_once(late_risk.late_risk_scores(stored_once(features, "late_risk_inputs")), "late_risk_scores")
+    _LOG.info("late risk: %s", late_risk.average_precision(scores).first())
+    return scores
+
+
 # quality checks ------------------------------------------------------------------------
 def dup_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review ids that occur on more than one review row, also stored as an audit table."""
@@ -534,6 +584,12 @@ def warehouse_tests(spark: SparkSession, data_dir: str, root: str | None = None)
     return publish.warehouse_tests(spark, data_dir, root)
 
 
+def built_table_checks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the warehouse, then check its stored tables: keys, links, ranges and accepted values."""
+    publish.warehouse_build(spark, data_dir, root)
+    return publish.check_built(spark, root)
+
+
 def mart_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export each mart as a CSV folder with a header; report rows written."""
     return publish.mart_export(spark, data_dir, root)

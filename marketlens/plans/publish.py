@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import quality
+from marketlens.operators import quality, star
 from marketlens.plans.warehouse import Warehouse
 from marketlens.sources.raw import (RAW_COLUMNS, RAW_TABLES, SchemaMismatch, read_raw,
                                     schema_problems, table_path)
@@ -204,6 +204,74 @@ def warehouse_tests(spark: SparkSession, data_dir: str, root: str | None = None)
                                   quality.grade_column("check_name", "failures").alias("status"))
 
 
+# Rules on the stored warehouse: (rule, table, column, what the rule needs).
+KEYS = [("dim_date", "date_key"), ("dim_customer", "customer_key"), ("dim_seller", "seller_key"),
+        ("dim_product", "product_key"), ("fact_orders", "order_id"), ("rfm_segments", "customer_key"),
+        ("seller_scorecard", "seller_key"), ("category_pareto", "category_en"), ("kpi_monthly", "year_month"),
+        ("freight_by_state", "customer_state")]
+CLASSES = ["A", "B", "C"]
+BUILT_RULES = [
+    *[(rule, table, column, None) for table, column in KEYS for rule in ("not_null", "unique")],
+    ("not_null", "dim_customer", "region", None),
+    ("not_null", "dim_product", "category_en", None),
+    ("relationship", "fact_orders", "customer_key", ("dim_customer", "customer_key")),
+    ("relationship", "rfm_segments", "customer_key", ("dim_customer", "customer_key")),
+    ("relationship", "fact_orders", "purchase_date_key", ("dim_date", "date_key")),
+    ("relationship", "fact_order_items", "product_key", ("dim_product", "product_key")),
+    ("relationship", "fact_order_items", "seller_key", ("dim_seller", "seller_key")),
+    ("relationship", "seller_scorecard", "seller_key", ("dim_seller", "seller_key")),
+    ("range", "kpi_monthly", "on_time_rate", (0, 1)),
+    ("range", "cohort_retention", "month_index", (0, None)),
+    ("range", "category_pareto", "cum_share", (0, 1.0001)),
+    ("range", "seller_scorecard", "orders", (20, None)),
+    ("range", "seller_scorecard", "late_decile", (1, 10)),
+    ("accepted", "category_pareto", "abc_class", CLASSES),
+    ("accepted", "seller_scorecard", "tier", CLASSES),
+    ("accepted", "rfm_segments", "segment", ["Champions", "Loyal-lapsing", "New high-value", "New/promising",
+                                             "At-risk high-value", "Hibernating"]),
+]
+
+
+def rule_failures(tables: Mapping[str, DataFrame], rule: str, table: str, column: str, needs) -> DataFrame:
+    """Rows of one table that break a rule; for 'unique', each repeated value with its rows. NULL breaks only 'not_null'."""
+    frame, value = tables[table], F.col(column)
+    if rule == "not_null":
+        return frame.where(value.isNull())
+    if rule == "unique":
+        return frame.where(value.isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    if rule == "relationship":
+        parent, key = needs
+        keys = tables[parent].select(F.col(key).alias(column))
+        return frame.where(value.isNotNull()).join(keys, column, "left_anti")
+    if rule == "accepted":
+        return frame.where(~value.isin(needs))
+    low, high = needs
+    return frame.where((value < low) if high is None else (value < low) | (value > high))
+
+
+def check_built(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """Check the stored warehouse as it is, store all failing rows as one table and count them per rule.
+
+    The calendar counts only between its planned first and last day, so an
+    order dated outside them fails its link to ``dim_date``.
+    """
+    store = _store(spark, root)
+    tables = store.read_set("warehouse")
+    tables["dim_date"] = tables["dim_date"].where(
+        (F.col("date_day") >= star.CALENDAR_START) & (F.col("date_day") < star.CALENDAR_END))
+    failing = _union([
+        rule_failures(tables, rule, table, column, needs).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+            F.to_json(F.struct("*")).alias("failing_row"))
+        for rule, table, column, needs in BUILT_RULES])
+    run_id = store.write_set("built-checks", {"failing_rows": failing})
+    found = spark.read.schema(failing.schema).parquet(store.run_path("built-checks", run_id, "failing_rows"))
+    keys = ["table_name", "column_name", "rule"]
+    rules = spark.createDataFrame([(table, column, rule) for rule, table, column, _ in BUILT_RULES], keys)
+    counts = found.groupBy(*keys).agg(F.count(F.lit(1)).alias("failures"))
+    return rules.join(counts, keys, "left").select(*keys, F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
+
+
 def audited(spark: SparkSession, name: str, failing: DataFrame, root: str | None = None) -> DataFrame:
     """Store a check's failing rows as an audit table of their own and return them."""
     store = _store(spark, root)

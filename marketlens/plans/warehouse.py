@@ -78,6 +78,11 @@ class Warehouse:
     def regions(self) -> DataFrame:
         return staging.stg_state_region(self.raw["state_region"])
 
+    @cached_property
+    def sold_items(self) -> DataFrame:
+        """Staged items under the star schema's key names, for questions that join the order fact themselves."""
+        return self.stg_order_items.withColumnsRenamed({"seller_id": "seller_key", "product_id": "product_key"})
+
     # roll-ups ------------------------------------------------------------
     @cached_property
     def order_items_rollup(self) -> DataFrame:
@@ -146,7 +151,7 @@ class Warehouse:
 
     @cached_property
     def seller_scorecard(self) -> DataFrame:
-        return marts.seller_scorecard(self.fact_order_items, self.fact_orders, self.dim_seller)
+        return marts.seller_scorecard(self.sold_items, self.fact_orders, self.dim_seller)
 
     @cached_property
     def freight_by_state(self) -> DataFrame:

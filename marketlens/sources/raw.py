@@ -8,6 +8,7 @@ them. Column names keep the source spellings (``product_name_lenght``).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -134,7 +135,7 @@ class RawTables:
 RAW_CSV_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "enforceSchema": "false", "mode": "FAILFAST", "nullValue": None, "emptyValue": "",
+    "enforceSchema": "false", "mode": "FAILFAST", "emptyValue": "",
 }
 
 
@@ -142,12 +143,11 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw extract from UTF-8 CSV with its declared all-text schema.
 
     With ``enforceSchema`` off, Spark checks the header of every file against
-    the declared column names; a malformed row fails the read. An empty field
-    is read as an empty string, never as NULL, so blank and missing values
-    stay as distinct as the source file allows.
+    the declared column names; a malformed row fails the read. An unquoted
+    empty field is NULL, a quoted one empty text. Spark tells them apart by a
+    marker that stands for NULL; a random one can't be a value of the file.
     """
-    options = {k: v for k, v in RAW_CSV_OPTIONS.items() if v is not None}
-    return spark.read.schema(raw_schema(name)).options(**options).csv(path)
+    return spark.read.schema(raw_schema(name)).options(**RAW_CSV_OPTIONS, nullValue=uuid.uuid4().hex).csv(path)
 
 
 def register_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:

@@ -139,9 +139,10 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The documents as often as the mix uses them; all columns stay. Rows that share an id are used alike."""
+    """The documents as often as the mix uses them; all columns stay. Rows that share an id, or have none, are used alike."""
     times = mix_sources(docs, scratch).groupBy("doc_id").agg(F.max("times").alias("times")).where("times > 0")
     # The ids grow with the corpus, so they are never broadcast.
     times = scratch.keep(times.withColumnRenamed("doc_id", "used"), "times").hint("merge")
-    used = docs.join(times, F.col("doc_id") == F.col("used"))
-    return used.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*[docs[c] for c in docs.columns])
+    rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    used = rows.join(times, F.col("doc_id").eqNullSafe(F.col("used")))
+    return used.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

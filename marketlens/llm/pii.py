@@ -183,7 +183,7 @@ def _redraws(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
 
 def with_surrogates(docs: DataFrame, scratch: Scratch, *, key: str, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """The same rows with every entity in ``text_col`` replaced, plus ``n_replaced``.
+    """The same rows with every entity in ``text_col`` replaced, plus ``n_replaced``, which replaces a column of that name.
 
     Null and empty texts stay as they are with 0 replacements; repeated rows
     are treated alike. Distinct entities get distinct surrogates as long as
@@ -207,8 +207,8 @@ def with_surrogates(docs: DataFrame, scratch: Scratch, *, key: str, id_col: str
     count = F.greatest(F.size("entities"), F.lit(0)).cast("long")
     changed = found.select("row", count.alias("n_replaced"),
                            F.when(F.size("entities") > 0, rebuilt).otherwise(F.col("text")).alias("text"))
-    return changed.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns],
-                          "n_replaced")
+    return changed.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns
+                            if c != "n_replaced"], "n_replaced")
 
 
 def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

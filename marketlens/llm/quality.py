@@ -137,6 +137,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier doesn't reject; all columns stay."""
-    scored = with_quality(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text"),
+    scored = with_quality(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"),
                           train(docs, labels))
     return scored.where("predicted = 1").select("row.*")

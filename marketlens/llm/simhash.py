@@ -136,9 +136,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, scratch: Scratch, *, shingle: int, max_bits: int) -> DataFrame:
     """The documents with the smallest id of each near-duplicate class; all columns stay.
 
-    Rows that share an id are one document and stay together.
+    Rows that share an id are one document and stay together. So are rows without an id, which stay if any of
+    them is like no document that has one.
     """
     found = near_duplicates(docs, scratch, shingle=shingle, max_bits=max_bits)
-    first = found.where("id = component").select(F.col("id").alias("doc_id")).distinct()
+    first = found.where("id <=> component").select(F.col("id").alias("first")).distinct()
     # The ids grow with the corpus, so they are never broadcast.
-    return docs.join(scratch.keep(first, "first").hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    first = scratch.keep(first, "first")
+    return docs.join(first.hint("merge"), docs["doc_id"].eqNullSafe(first["first"]), "left_semi")

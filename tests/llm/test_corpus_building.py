@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -122,3 +123,28 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         assert docs.columns == columns
     packed = corpus_pipeline.run(spark, small_dir)
     assert {"doc_id", "sequence_id", "ids"} <= set(packed.columns) and packed.count() > 0
+
+
+def test_stages_take_odd_rows_and_clashing_columns(spark, scratch):
+    """Made-up rows: null ids, texts and sources, a repeated row, a long text, and columns named like the stages' own."""
+    names = ["used", "times", "row", "text_2", "n_replaced", "size", "id", "print", "component", "score", "predicted", "a.b"]
+    words = " ".join(f"word{i}" for i in range(30_000))
+    base = [(1, "mail anna@example.com " + "one two three four " * 9, "s"), (1, "mail anna@example.com " + "one two three four " * 9, "s"),
+            (None, "five six seven eight nine ten", "t"), (2, None, None), (3, "", "s"), (4, words, "t"), (5, words, "t")]
+    schema = "doc_id long, text string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame([(*row, len(row[1] or ""), *names) for row in base], schema)
+    spark.createDataFrame([(i, i % 2) for i in range(5)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for rows in (docs, docs.limit(0)):
+            out = stage(spark, rows, scratch)
+            assert out.columns == docs.columns
+            found = out.collect()
+            assert all(tuple(r)[4:] == tuple(names) for r in found)
+            kept.setdefault(name, found)
+    assert sorted(str(r["doc_id"]) for r in kept["near-duplicates"]) == ["1", "1", "2", "4", "None"]
+    assert len(kept["personal data"]) == len(base)
+    assert all("anna@" not in (r["text"] or "") for r in kept["personal data"])
+    assert {r["doc_id"] for r in kept["source mix"]} >= {1, None}
+    last = corpus_pipeline.STAGES[-1][1]
+    assert last(spark, docs, scratch).agg(F.count_distinct("sequence_id")).first()[0] > 0

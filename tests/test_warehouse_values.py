@@ -1,4 +1,4 @@
-"""Every stored table with reference SQL holds the values that DuckDB finds; rounding of outputs aside."""
+"""Tables and reports with reference SQL hold the values that DuckDB finds; rounding of outputs aside."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from marketlens import operators
-from marketlens.plans import publish
+from marketlens.plans import jobs, publish
 from marketlens.sources.raw import RAW_TABLES
 from marketlens.sources.store import TableStore
 
@@ -43,7 +43,9 @@ def alike(got, wanted) -> bool:
 
 
 @pytest.mark.parametrize("reference", REFERENCES, ids=lambda path: path.stem)
-def test_stored_values(built, reference):
+def test_values(spark, small_dir, built, reference):
+    if not built.execute("FROM duckdb_views() WHERE view_name = ?", [reference.stem]).fetchall():
+        built.register(reference.stem, getattr(jobs, reference.stem)(spark, small_dir).toArrow())
     wanted = built.sql(reference.read_text())
     columns, key = wanted.columns, ", ".join(wanted.columns[:2])
     want = sorted(wanted.fetchall(), key=lambda r: repr(r[:2]))

@@ -47,7 +47,7 @@ _NAME = rf"(?:(?:{_TITLE})\.?\x20(?:\p{{Lu}}\p{{L}}+\x20)?|(?:{_FIRST})\x20)\p{{
 #: What counts as an entity; the first that fits at a place is taken.
 ENTITY = "|".join([
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    rf"(?=[A-Zг])(?<![\p{{L}}\p{{N}}])(?:{_NAME}|{_KEY_ID}(?![\p{{L}}\p{{N}}])|{_IBAN}(?![\p{{L}}\p{{N}}]))",
+    rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{N}}])(?:{_NAME}|{_KEY_ID}(?![\p{{L}}\p{{N}}])|{_IBAN}(?![\p{{L}}\p{{N}}]))",
     rf"(?=[tpsaTPSA])(?<![\p{{L}}\p{{N}}]){_SECRET_LABEL}[^\s\"']{{8,}}+",
     r"(?=\d)(?<![\p{L}\p{N}.])(?:" + rf"{_IP}(?!\.?\d)"
     r"|\d(?:[\x20-]?\d){12,18}(?![\p{L}\p{N}])|\d{3}-\d{2}-\d{4}(?!\d)|\d{3}[\x20.-]\d{3}[\x20.-]\d{4}(?!\d))",

@@ -62,6 +62,18 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert pii.with_surrogates(docs.limit(0), Scratch(spark, "t"), key="k").count() == 0
 
 
+def _replaced(spark, *texts, **options):
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = pii.with_surrogates(docs, Scratch(spark, "t"), key="k", **options).orderBy("doc_id").collect()
+    return [r["text"] for r in rows]
+
+
+def test_untitled_cyrillic_names_are_replaced(spark):
+    text, = _replaced(spark, "Вчера Анна Иванова и Иван Петров были дома.")
+    assert text.startswith("Вчера ") and text.endswith(" были дома.")
+    assert not any(name in text for name in ("Иванова", "Петров"))
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Three-letter users in one domain: too few surrogates for no collision.
     letters = "abcdefghijklmnopqrst"

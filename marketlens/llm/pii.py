@@ -37,7 +37,10 @@ SURNAMES = {"latin": (["Al", "Bar", "Cor", "Dal", "El", "Fen", "Gar", "Hal", "Ke
 
 _FIRST = "|".join(name for names in NAMES.values() for name in names)
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
-_SECRET_LABEL = r"(?i:token|password|passwd|secret|api[_-]?key)[\x20\t]{0,3}[=:][\x20\t]{0,3}[\"']?"
+# The label may end a longer word (accessToken) and go on with further ones (SECRET_KEY, secret_access_key).
+_SECRET_LABEL = (r"(?i:token|passw(?:or)?d|passphrase|pwd|secret|(?:api|access|private)[_-]?key)"
+                 r"(?:[_.-]?[A-Z0-9][A-Za-z0-9]*+|[_.-][a-z0-9]++|s|key){0,8}+"
+                 r"\\?[\"']?[\x20\t]{0,3}(?:=>|:=|[=:])[\x20\t]{0,3}\\?[\"']?")
 _KEY_ID = r"(?:AKIA|ASIA)[0-9A-Z]{16}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _IP = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
@@ -48,7 +51,7 @@ _NAME = rf"(?:(?:{_TITLE})\.?\x20(?:\p{{Lu}}\p{{L}}+\x20)?|(?:{_FIRST})\x20)\p{{
 ENTITY = "|".join([
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{N}}])(?:{_NAME}|{_KEY_ID}(?![\p{{L}}\p{{N}}])|{_IBAN}(?![\p{{L}}\p{{N}}]))",
-    rf"(?=[tpsaTPSA])(?<![\p{{L}}\p{{N}}]){_SECRET_LABEL}[^\s\"']{{8,}}+",
+    rf"(?=[tpsaTPSA]){_SECRET_LABEL}[^\s\"']{{7,}}[^\s\"'\\]",
     r"(?=\d)(?<![\p{L}\p{N}.])(?:" + rf"{_IP}(?!\.?\d)"
     r"|\d(?:[\x20-]?\d){12,18}(?![\p{L}\p{N}])|\d{3}-\d{2}-\d{4}(?!\d)|\d{3}[\x20.-]\d{3}[\x20.-]\d{4}(?!\d))",
     r"(?=[+(])(?<!\d)(?:\+\d{1,3}(?:[\x20.-]?\(?\d{2,4}\)?){2,5}(?!\d)|\(\d{3}\)\x20?\d{3}[\x20.-]\d{4}(?!\d))",

@@ -74,6 +74,18 @@ def test_untitled_cyrillic_names_are_replaced(spark):
     assert not any(name in text for name in ("Иванова", "Петров"))
 
 
+def test_labelled_secrets_are_replaced_in_all_notations(spark):
+    # Made-up credentials.
+    secret = "q7Rt2mZk9Lw4"
+    forms = ['{"user": "x", "password": "%s", "n": 1}', "{'token': '%s'}", "accessToken = %s", "SECRET_KEY=%s",
+             "export aws_secret_access_key=%s", '"{\\"apiKey\\": \\"%s\\"}"', "password => '%s'", "DB_PASSWORD: %s"]
+    got = _replaced(spark, *[form % secret for form in forms], "the secretary: Somebody else")
+    assert got.pop() == "the secretary: Somebody else"
+    assert not any(secret in text for text in got)
+    shared = {text[form.index("%s"):][:len(secret)] for form, text in zip(forms, got, strict=True)}
+    assert len(shared) == 1 and [form % shared.copy().pop() for form in forms] == got
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Three-letter users in one domain: too few surrogates for no collision.
     letters = "abcdefghijklmnopqrst"

@@ -86,6 +86,18 @@ def test_labelled_secrets_are_replaced_in_all_notations(spark):
     assert len(shared) == 1 and [form % shared.copy().pop() for form in forms] == got
 
 
+def test_people_are_found_and_keep_one_surname(spark):
+    texts = ["Michael Brown met Peter Schmidt and Mr. Smith. Brown left, Brownies stayed.", "Elena Garcia spoke.",
+             "Then Mrs. Garcia and Maria J. Garcia, or Maria Garcia, left. Garcia's end.", "Xqwen Tarly and Bo Tarly"]
+    one, two, three, four = _replaced(spark, *texts, named=pii.people(["Elena", "Maria"], ["Michael", "Peter", "Xqwen"]))
+    assert not any(name in one for name in ("Michael", "Peter", "Schmidt", "Smith", "Brown "))
+    assert one.split()[1] + " left, Brownies stayed." in one
+    given, family, _ = two.split()
+    words = three.replace(",", "").replace(".", "").replace("'s", "").split()
+    assert [words[i] for i in (2, 5, 8, 10)] == [family] * 4 and words[4] == words[7] != given
+    assert "Tarly" not in four and "Xqwen" not in four
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Three-letter users in one domain: too few surrogates for no collision.
     letters = "abcdefghijklmnopqrst"

@@ -28,7 +28,7 @@ def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Documents with surrogates for personal data and secrets, and their new length."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     rows = docs.select("doc_id", "text", F.struct(F.lit(1), *[F.col(f"`{c}`") for c in others]).alias("others"))
-    new = pii.with_surrogates(rows, Scratch(spark, "pii"), key=pii.session_key(spark))
+    new = pii.with_surrogates(rows, Scratch(spark, "pii"), key=pii.session_key(spark), named=pii.session_people(spark))
     columns = {c: F.col(f"others.`{c}`") for c in others} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
     if "n_chars" in others:
         columns["n_chars"] = F.when(F.col("n_replaced") > 0, F.length("text").cast("long")).otherwise(columns["n_chars"])

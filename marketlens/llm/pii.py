@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm import given_names
 from marketlens.llm.storage import Scratch
 
 # Invented first names by script and gender.
@@ -29,7 +30,7 @@ NAMES = {
     ("cyrillic", "m"): ["Андрей", "Борис", "Виктор", "Дмитрий", "Иван", "Максим", "Олег", "Сергей"],
 }
 TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "г-жа", "Mr", "Herr", "Monsieur",
-          "Señor", "Sr", "господин", "г-н"]
+          "Señor", "Sr", "господин", "г-н", "Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor"]
 # Beginnings and endings of invented surnames.
 SURNAMES = {"latin": (["Al", "Bar", "Cor", "Dal", "El", "Fen", "Gar", "Hal", "Kel", "Lor", "Mar", "Nor", "Pel", "Ros",
                        "Tal", "Ver"], ["ba", "de", "ki", "la", "mo", "ni", "ro", "sa"],
@@ -73,7 +74,7 @@ def _any_of(words: Iterable[str]) -> str:
     return written(tree) or "(?!)"
 
 
-def people(women: Iterable[str] = tuple([n for (_, g), names in NAMES.items() if g == "f" for n in names]), men: Iterable[str] = tuple([n for (_, g), names in NAMES.items() if g == "m" for n in names])) -> People:
+def people(women: Iterable[str] = given_names.WOMEN, men: Iterable[str] = given_names.MEN) -> People:
     """What finds people by these given names, beside titles.
 
     The names become part of the query plan, which Spark broadcasts: about 10
@@ -307,9 +308,21 @@ def with_surrogates(docs: DataFrame, scratch: Scratch, *, key: str, id_col: str
 def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal data and secrets replaced by surrogates."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return with_surrogates(docs, Scratch(spark, "pii"), key=session_key(spark))
+    return with_surrogates(docs, Scratch(spark, "pii"), key=session_key(spark), named=session_people(spark))
 
 
 def session_key(spark: SparkSession) -> str:
     """The secret that surrogates depend on, from the session's ``spark.marketlens.pii.key``."""
     return spark.conf.get("spark.marketlens.pii.key", "marketlens")
+
+
+def session_people(spark: SparkSession) -> People:
+    """Given names from the Parquet table ``(name, gender)`` at ``spark.marketlens.pii.names``, else the frequent ones.
+
+    Women have gender ``f``.
+    """
+    path = spark.conf.get("spark.marketlens.pii.names", "")
+    if not path:
+        return people()
+    rows = spark.read.parquet(path).select("name", F.coalesce(F.col("gender") == "f", F.lit(False)).alias("female")).collect()
+    return people([r["name"] for r in rows if r["female"]], [r["name"] for r in rows if not r["female"]])

@@ -87,7 +87,7 @@ def test_labelled_secrets_are_replaced_in_all_notations(spark):
 
 
 def test_people_are_found_and_keep_one_surname(spark):
-    texts = ["Michael Brown met Peter Schmidt and Mr. Smith. Brown left, Brownies stayed.", "Elena Garcia spoke.",
+    texts = ["Michael Brown met Peter Schmidt and Dr. Smith. Brown left, Brownies stayed.", "Elena Garcia spoke.",
              "Then Mrs. Garcia and Maria J. Garcia, or Maria Garcia, left. Garcia's end.", "Xqwen Tarly and Bo Tarly"]
     one, two, three, four = _replaced(spark, *texts, named=pii.people(["Elena", "Maria"], ["Michael", "Peter", "Xqwen"]))
     assert not any(name in one for name in ("Michael", "Peter", "Schmidt", "Smith", "Brown "))
@@ -98,6 +98,22 @@ def test_people_are_found_and_keep_one_surname(spark):
     assert "Tarly" not in four and "Xqwen" not in four
 
 
+def test_given_names_come_from_the_callers_table_or_a_wide_default(spark, scratch):
+    text = F.lit("Michael Brown, Peter Schmidt, Dr. Smith and Zorvane Holt")
+
+    def found():
+        pattern = F.lit(pii.session_people(spark).entity)
+        return spark.range(1).select(F.regexp_extract_all(text, pattern, F.lit(0))).first()[0]
+
+    assert found() == ["Michael Brown", "Peter Schmidt", "Dr. Smith"]
+    spark.createDataFrame([("Zorvane", "f"), ("Peter", None)], "name string, gender string").write.parquet(f"{scratch}/names")
+    spark.conf.set("spark.marketlens.pii.names", f"{scratch}/names")
+    try:
+        assert found() == ["Peter Schmidt", "Dr. Smith", "Zorvane Holt"]
+    finally:
+        spark.conf.unset("spark.marketlens.pii.names")
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Three-letter users in one domain: too few surrogates for no collision.
     letters = "abcdefghijklmnopqrst"

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -156,13 +157,14 @@ def _name(e: Column, women: str) -> Column:
     female = e["normal"].rlike(rf"^{women}[\x20-]")
 
     def written(script: str) -> Column:
-        given = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(0)), lambda i: F.when(
+        # Every further attempt has more names to draw from.
+        given = F.array_join(F.transform(F.sequence(F.lit(0), e["attempt"]), lambda i: F.when(
             female, _pick(NAMES[script, "f"], draw(i, len(NAMES[script, "f"])))).otherwise(
             _pick(NAMES[script, "m"], draw(i, len(NAMES[script, "m"]))))), "-")
         start, middle, end = SURNAMES[script]
         family = F.concat(
             _pick(start, family_draw(-1, len(start))),
-            F.array_join(F.transform(F.sequence(F.lit(0), F.lit(1)),
+            F.array_join(F.transform(F.sequence(F.lit(0), e["family_attempt"] + 1),
                                      lambda i: _pick(middle, family_draw(i, len(middle)))), ""),
             _pick(end, family_draw(-2, len(end))))
         if script == "cyrillic":
@@ -235,7 +237,7 @@ def _redraws(entities: DataFrame, key: str, women: str, scratch: Scratch) -> Dat
 
     known = entities.groupBy("kind", "normal").agg(F.min("entity").alias("entity")).withColumn("attempt", F.lit(0))
     known = scratch.keep(drawn(known), "entities-0")
-    for step in range(1, 32):
+    for step in count(1):
         shared = known.groupBy("kind", "given").agg(F.count(F.lit(1)).alias("n"), F.min("normal").alias("holder"))
         real = known.where(~full).select("kind", F.col("normal").alias("given"), F.lit(True).alias("real"))
         clash = known.join(shared.where("n > 1"), ["kind", "given"], "left").join(real, ["kind", "given"], "left")

@@ -114,6 +114,14 @@ def test_given_names_come_from_the_callers_table_or_a_wide_default(spark, scratc
         spark.conf.unset("spark.marketlens.pii.names")
 
 
+def test_more_names_than_short_surrogates_stay_apart(spark):
+    letters = "абвгдежзик"
+    names = [f"госпожа К{a}{b}{c}" for a in letters for b in letters for c in letters[:7]]
+    # Made-up credentials without a letter or digit to draw again.
+    got = _replaced(spark, *names, "password=********", "password=........")
+    assert len(set(got)) == len(got) and not set(got) & {*names, "password=********", "password=........"}
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Three-letter users in one domain: too few surrogates for no collision.
     letters = "abcdefghijklmnopqrst"

@@ -257,7 +257,9 @@ def _with_entities(texts: DataFrame, entity: str) -> DataFrame:
     Whoever is named in a text is also found where the surname, or the full
     name without its title, stands alone in it.
     """
-    first = texts.withColumn("first", F.regexp_extract_all("text", F.lit(entity), F.lit(0)))
+    # Spark never copies an expression with a random part into later ones, so each text is searched once.
+    once = F.when(F.rand() >= 0, F.col("text"))
+    first = texts.withColumn("first", F.regexp_extract_all(once, F.lit(entity), F.lit(0)))
     names = F.filter(described(F.col("first")), lambda e: e["kind"] == "name")
     forms = F.flatten(F.transform(names, lambda e: F.array(
         F.regexp_replace(e["entity"], rf"^{_TITLE}+", ""), _family(e["kind"], e["normal"]))))

@@ -67,9 +67,19 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit_language(texts: Sequence[str], languages: Sequence[str], *, width: int = 16, epochs: int = 8, rate: float = 20.0,
+def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that a text's n-grams fall into, and the share of n-grams in each; of bounded size for any text."""
+    raw, counts = _bytes(text), np.zeros(SLOTS, np.int64)
+    for at in range(0, len(raw), _BLOCK):
+        for slots in _grams(raw[at:at + _BLOCK + max(ORDERS) - 1]):
+            counts += np.bincount(slots, minlength=SLOTS)
+    used = np.flatnonzero(counts).astype(np.int32)
+    return used, (counts[used] / max(1, counts.sum())).astype(np.float32)
+
+
+def fit_language(inputs: Sequence[tuple[np.ndarray, np.ndarray]], languages: Sequence[str], *, width: int = 16, epochs: int = 8, rate: float = 20.0,
                  wrongly_rejected: float = 0.01, seed: int = 42) -> LanguageModel:
-    """Train on whole texts; every tenth one only calibrates.
+    """Train on the features of whole texts; every tenth one only calibrates.
 
     ``sharpness`` is the temperature with the best likelihood there, and
     ``accepted_from`` the probability that right predictions stay under in a
@@ -79,10 +89,6 @@ def fit_language(texts: Sequence[str], languages: Sequence[str], *, width: int =
     draw = np.random.default_rng(seed)
     slots = draw.normal(0, 0.1, (SLOTS, width)).astype(np.float32)
     layer, bias = np.zeros((width, len(names)), np.float32), np.zeros(len(names), np.float32)
-    inputs = []
-    for text in texts:
-        used, counts = np.unique(np.concatenate(_grams(_bytes(text))), return_counts=True)
-        inputs.append((used, (counts / counts.sum()).astype(np.float32)))
     learned = [i for i in range(len(y)) if i % 10 or len(y) < 50]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
@@ -110,27 +116,36 @@ def fit_language(texts: Sequence[str], languages: Sequence[str], *, width: int =
 def train(docs: DataFrame, *, sample: int = 4_000, seed: int = 42) -> LanguageModel:
     """Fit on at most ``sample`` documents with a language outside the held-out part, drawn by a seeded hash.
 
-    Texts without a letter are left out. At least one document must remain.
+    Texts without a letter are left out. If no document remains, the model knows no language.
+    Only features come to the driver.
     """
+    @F.pandas_udf("slots array<int>, shares array<float>")
+    def described(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([features(t) for t in texts], columns=["slots", "shares"])
+
     usable = docs.where((fold(F.col("doc_id")) != 0) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("doc_id", F.xxhash64(F.lit(seed), "doc_id").alias("draw")).orderBy("draw").limit(sample)
-    rows = usable.join(F.broadcast(drawn), "doc_id").select("doc_id", "draw", "text", "lang").toPandas()
+    rows = usable.join(F.broadcast(drawn), "doc_id").withColumn("found", described("text")).select(
+        "doc_id", "draw", "lang", "found.*").toPandas()
     if rows.empty:
-        raise ValueError("no document with a language and a text to learn from")
+        return LanguageModel([], np.zeros((SLOTS, 0), np.float32), np.zeros(0, np.float32), 1.0, 0.0)
     rows = rows.sort_values(["draw", "doc_id", "lang"])
-    return fit_language(rows["text"].tolist(), rows["lang"].tolist(), seed=seed)
+    return fit_language(list(zip(rows["slots"], rows["shares"], strict=True)), rows["lang"].tolist(), seed=seed)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its probability ``score`` and whether it is ``accepted``.
 
-    A text that is null or has no letter is ``und`` with score 0 and isn't accepted.
+    A text that is null or has no letter is ``und`` with score 0 and isn't accepted; so is every text if the
+    model knows no language.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         model = known.value
+        if not model.languages:
+            return pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "accepted": False}, index=range(len(texts)))
         p = model.probabilities(texts.tolist())
         lettered = np.array([t is not None and any(map(str.isalpha, t)) for t in texts], bool)
         best, score = np.array(model.languages, object)[p.argmax(axis=1)], np.where(lettered, p.max(axis=1), 0.0)

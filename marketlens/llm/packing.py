@@ -9,7 +9,6 @@ exactly.
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -17,12 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-#: How byte-level BPE splits text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from marketlens.llm.tokens import ByteTokenizer
+
 END_OF_TEXT = "<|endoftext|>"
 _POOL = 512  # examples among which the next one is chosen
 _OUT = 20_000  # pieces in an output batch
@@ -126,12 +124,6 @@ def _packed(rows: DataFrame, read: Callable[[pa.RecordBatch], Iterator], limits:
     return rows.mapInArrow(packed, schema)
 
 
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-level BPE encoder from a rank file's content."""
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
-
-
 def pack_documents(docs: DataFrame, *, ranks_path: str, end_id: int = 1, limits: Limits = Limits(),
                    with_ids: bool = True) -> DataFrame:
     """Tokenize ``text`` whole, end each document with ``end_id`` and pack all tokens.
@@ -142,13 +134,13 @@ def pack_documents(docs: DataFrame, *, ranks_path: str, end_id: int = 1, limits:
     """
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
-    known: list[tiktoken.Encoding] = []
+    known: list[ByteTokenizer] = []
 
     def read(batch: pa.RecordBatch) -> Iterator:
         if not known:
-            known.append(encoder(ranks.value))
+            known.append(ByteTokenizer(ranks.value, END_OF_TEXT))
         for doc, text in zip(batch.column(0), batch.column(1), strict=True):
-            ids = known[0].encode_to_numpy(text.as_py() or "", allowed_special="all")
+            ids = known[0].encode(text.as_py() or "")
             yield doc.as_py(), np.append(ids, np.uint32(end_id)), None
 
     return _packed(docs.select("doc_id", "text"), read, limits, with_ids)

@@ -11,6 +11,7 @@ again.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Iterable
 from itertools import count
 from typing import NamedTuple
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 from marketlens.llm import given_names
 from marketlens.llm.storage import Scratch
 
-# Invented first names by script and gender.
+# Invented first names by script and gender; those of either gender stand for given names that no list has.
 NAMES = {
+    ("latin", "any"): ["Alex", "Andy", "Charlie", "Chris", "Dominique", "Jamie", "Jules", "Kim", "Luca", "Maxime", "Noa",
+                       "Robin", "Sam", "Sascha", "Toni", "Yael"],
+    ("cyrillic", "any"): ["Валя", "Женя", "Саша", "Шура"],
     ("latin", "f"): ["Alice", "Carla", "Clara", "Elena", "Emily", "Greta", "Helena", "Ingrid", "Julia", "Laura",
                      "Lucia", "Maria", "Martha", "Nadia", "Sofia", "Teresa"],
     ("latin", "m"): ["Albert", "Carlos", "Daniel", "Edward", "Felix", "Georg", "Henry", "James", "Javier", "Julien",
@@ -40,11 +44,14 @@ SURNAMES = {"latin": (["Al", "Bar", "Cor", "Dal", "El", "Fen", "Gar", "Hal", "Ke
                          ["нов", "ров", "лев", "син"])}
 
 _TITLE = rf"(?:(?:{'|'.join(TITLES)})\.?\x20)"
+_TITLES = rf"{_TITLE}{{1,8}}"  # a bound keeps the matcher's stack flat
 _FAMILY = r"(?:[OD]['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*+"
 # The label may end a longer word (accessToken) and go on with further ones (SECRET_KEY, secret_access_key).
 _SECRET_LABEL = (r"(?i:token|passw(?:or)?d|passphrase|pwd|secret|(?:api|access|private)[_-]?key)"
                  r"(?:[_.-]?[A-Z0-9][A-Za-z0-9]*+|[_.-][a-z0-9]++|s|key){0,8}+"
                  r"\\?[\"']?[\x20\t]{0,3}(?:=>|:=|[=:])[\x20\t]{0,3}\\?[\"']?")
+# Eight characters or more, up to the last that is no backslash; possessive, so that it may be of any length.
+_SECRET = r"(?=[^\s\"']{7}\\*+[^\s\"'\\])(?:\\*+[^\s\"'\\]++)++"
 _KEY_ID = r"(?:AKIA|ASIA)[0-9A-Z]{16}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _IP = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
@@ -54,9 +61,10 @@ _PARTICLES = r"(?:(?:van|von|de|der|den|di|da|del|la)\x20){0,3}"
 
 
 class People(NamedTuple):
-    """Patterns of all entities, names included, and of the given names that women have."""
+    """Patterns of all entities, names included, and of the given names that women and men have."""
     entity: str
     women: str
+    men: str
 
 
 def _any_of(words: Iterable[str]) -> str:
@@ -82,20 +90,21 @@ def people(women: Iterable[str] = given_names.WOMEN, men: Iterable[str] = given_
     bytes a name. They are meant to be up to 100,000.
     """
     women, men = {w for w in women if w}, {m for m in men if m}
-    name = (rf"(?:{_TITLE}+(?:\p{{Lu}}\p{{L}}+\x20)?|(?:{_any_of(sorted(women | men))}[\x20-]){{1,3}})"
+    name = (rf"(?:{_TITLES}(?:\p{{Lu}}\p{{L}}+\x20)?|(?:{_any_of(sorted(women | men))}[\x20-]){{1,3}})"
             rf"{_INITIALS}{_PARTICLES}{_FAMILY}")
     return People("|".join([
-        r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+        r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
         rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{N}}])(?:{name}|{_KEY_ID}(?![\p{{L}}\p{{N}}])|{_IBAN}(?![\p{{L}}\p{{N}}]))",
-        rf"(?=[tpsaTPSA]){_SECRET_LABEL}[^\s\"']{{7,}}[^\s\"'\\]",
+        rf"(?=[tpsaTPSA]){_SECRET_LABEL}{_SECRET}",
         r"(?=\d)(?<![\p{L}\p{N}.])(?:" + rf"{_IP}(?!\.?\d)"
         r"|\d(?:[\x20-]?\d){12,18}(?![\p{L}\p{N}])|\d{3}-\d{2}-\d{4}(?!\d)|\d{3}[\x20.-]\d{3}[\x20.-]\d{4}(?!\d))",
         r"(?=[+(])(?<!\d)(?:\+\d{1,3}(?:[\x20.-]?\(?\d{2,4}\)?){2,5}(?!\d)|\(\d{3}\)\x20?\d{3}[\x20.-]\d{4}(?!\d))",
-    ]), _any_of(sorted(women)))
+    ]), _any_of(sorted(women)), _any_of(sorted(men)))
 
 
 # Digits at a phone number's end that tell one subscriber from another; those before are its country.
 _SUBSCRIBER = 10
+_SPACED = 64
 _FORMATTED = 8  # attempts that keep the number of digits
 
 
@@ -112,7 +121,7 @@ def _normal(entity: Column, kind: Column) -> Column:
     return (F.when(kind == "secret", F.regexp_replace(entity, rf"^{_SECRET_LABEL}", ""))
             .when(kind == "email", F.lower(entity)).when(kind == "address", entity)
             .when(kind == "account", F.regexp_replace(entity, " ", ""))
-            .when(kind == "name", F.regexp_replace(entity, rf"^{_TITLE}+|(?<=\x20)\p{{Lu}}\.\x20", ""))
+            .when(kind == "name", F.regexp_replace(entity, rf"^{_TITLES}|(?<=\x20)\p{{Lu}}\.\x20", ""))
             .when(kind == "phone", F.right(digits, F.lit(_SUBSCRIBER))).otherwise(digits))
 
 
@@ -136,31 +145,45 @@ def _redrawn(text: Column, draw: Callable, keep_before: Column | int = 1 << 20)
     """The text with each ASCII letter and digit redrawn within its class.
 
     Places count from the end, over letters and digits only, so separators
-    don't matter; those further than ``keep_before`` from the end stay.
+    don't matter; those further than ``keep_before`` from the end stay. Texts
+    over ``_SPACED`` characters, which no number has, are redrawn place by
+    place, in a time that grows with their length only.
     """
-    hexadecimal = text.rlike("^[0-9a-f]+$")
+    def one(here: Column, place: Column, letters: int) -> Column:
+        return (F.when(here.rlike("[0-9]"), draw(place, 10).cast("string"))
+                .when(here.rlike("[a-z]"), F.char(97 + draw(place, letters)))
+                .when(here.rlike("[A-Z]"), F.char(65 + draw(place, 26))).otherwise(here))
 
-    def one(i: Column) -> Column:
-        here = F.substr(text, i, F.lit(1))
-        place = F.length(F.regexp_replace(F.substr(text, i), "[^0-9A-Za-z]", ""))
-        drawn = (F.when(here.rlike("[0-9]"), draw(place, 10).cast("string"))
-                 .when(here.rlike("[a-z]"), F.char(97 + F.when(hexadecimal, draw(place, 6)).otherwise(draw(place, 26))))
-                 .when(here.rlike("[A-Z]"), F.char(65 + draw(place, 26))).otherwise(here))
-        return F.when(place > keep_before, here).otherwise(drawn)
+    def spaced(letters: int) -> Column:
+        def at(i: Column) -> Column:
+            here, place = F.substr(text, i, F.lit(1)), F.length(F.regexp_replace(F.substr(text, i), "[^0-9A-Za-z]", ""))
+            return F.when(place > keep_before, here).otherwise(one(here, place, letters))
+        return F.transform(F.sequence(F.lit(1), F.length(text)), at)
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), one), "")
+    def redrawn(letters: int) -> Column:
+        return F.when(F.length(text) <= _SPACED, spaced(letters)).otherwise(
+            F.transform(F.split(text, ""), lambda here, i: one(here, i, letters)))
 
+    return F.array_join(F.when(text.rlike("^[0-9a-f]+$"), redrawn(6)).otherwise(redrawn(26)), "")
 
-def _name(e: Column, women: str) -> Column:
-    """An invented name with the title of ``e``; its surname depends on the surname alone."""
+
+def _name(e: Column, named: People) -> Column:
+    """An invented name with the title of ``e``; its surname depends on the surname alone.
+
+    A given name that isn't known as a woman's or a man's gets one of either
+    gender, which suits any title and is the same without one.
+    """
     draw, family_draw = _draws(e["state"]), _draws(e["family_state"])
-    female = e["normal"].rlike(rf"^{women}[\x20-]")
+    female, male = (e["normal"].rlike(rf"^{names}[\x20-]") for names in (named.women, named.men))
 
     def written(script: str) -> Column:
         # Every further attempt has more names to draw from.
-        given = F.array_join(F.transform(F.sequence(F.lit(0), e["attempt"]), lambda i: F.when(
-            female, _pick(NAMES[script, "f"], draw(i, len(NAMES[script, "f"])))).otherwise(
-            _pick(NAMES[script, "m"], draw(i, len(NAMES[script, "m"]))))), "-")
+        def given_by(gender: str) -> Column:
+            names = NAMES[script, gender]
+            return F.array_join(F.transform(F.sequence(F.lit(0), e["attempt"]),
+                                            lambda i: _pick(names, draw(i, len(names)))), "-")
+
+        given = F.when(female & ~male, given_by("f")).when(male & ~female, given_by("m")).otherwise(given_by("any"))
         start, middle, end = SURNAMES[script]
         family = F.concat(
             _pick(start, family_draw(-1, len(start))),
@@ -171,7 +194,7 @@ def _name(e: Column, women: str) -> Column:
             family = F.concat(family, F.when(e["family"].rlike("(?:[вн]|ка)а$|ая$"), "а").otherwise(""))
         return F.when(e["normal"].contains(" "), F.concat(given, F.lit(" "), family)).otherwise(family)
 
-    return F.concat(F.regexp_extract(e["entity"], rf"^{_TITLE}+", 0),
+    return F.concat(F.regexp_extract(e["entity"], rf"^{_TITLES}", 0),
                     F.when(e["normal"].rlike(r"\p{IsCyrillic}"), written("cyrillic")).otherwise(written("latin")))
 
 
@@ -179,7 +202,7 @@ def _family(kind: Column, normal: Column) -> Column:
     return F.when(kind == "name", F.regexp_extract(normal, rf"{_FAMILY}$", 0)).otherwise(normal)
 
 
-def surrogates(entities: Column, key: str, women: str, attempt: Callable[[Column, Column], Column]) -> Column:
+def surrogates(entities: Column, key: str, named: People, attempt: Callable[[Column, Column], Column]) -> Column:
     """An invented entity of the same kind and format for each of ``described`` entities.
 
     ``attempt`` gives the number of the draw for a kind and normal form.
@@ -209,7 +232,7 @@ def surrogates(entities: Column, key: str, women: str, attempt: Callable[[Column
         label = F.regexp_extract(entity, rf"^{_SECRET_LABEL}", 0)
         fixed = F.when(kind == "phone", _SUBSCRIBER).otherwise(1 << 20)
         address = F.concat_ws(".", *[(draw(i, 254) + 1).cast("string") for i in range(4)])
-        return (F.when(kind == "email", mail).when(kind == "name", _name(e, women))
+        return (F.when(kind == "email", mail).when(kind == "name", _name(e, named))
                 .when(kind == "secret", F.concat(label, _redrawn(normal, draw), longer))
                 .otherwise(F.concat(F.when(kind == "address", address).otherwise(_redrawn(entity, draw, fixed)), digits)))
 
@@ -224,13 +247,13 @@ def _drawn_apart(entities: Column) -> Column:
         _family(e["kind"], e["normal"]).alias("entity"), e["kind"], _family(e["kind"], e["normal"]).alias("normal"))))
 
 
-def _redraws(entities: DataFrame, key: str, women: str, scratch: Scratch) -> DataFrame:
+def _redraws(entities: DataFrame, key: str, named: People, scratch: Scratch) -> DataFrame:
     """``(kind, normal, attempt)`` of the entities whose first surrogate is not theirs alone."""
     full = (F.col("kind") == "name") & F.col("normal").contains(" ")
 
     def drawn(frame: DataFrame) -> DataFrame:
         one = F.array(F.struct("entity", "kind", "normal"))
-        new = F.element_at(described(surrogates(one, key, women, lambda *_: F.col("attempt"))), 1)["normal"]
+        new = F.element_at(described(surrogates(one, key, named, lambda *_: F.col("attempt"))), 1)["normal"]
         # Surnames differ already, so a given name has to differ only from others with the same surname.
         given = F.concat_ws(" ", F.substring_index(new, " ", 1), _family(F.col("kind"), F.col("normal")))
         return frame.withColumn("given", F.when(full, given).otherwise(new))
@@ -262,7 +285,7 @@ def _with_entities(texts: DataFrame, entity: str) -> DataFrame:
     first = texts.withColumn("first", F.regexp_extract_all(once, F.lit(entity), F.lit(0)))
     names = F.filter(described(F.col("first")), lambda e: e["kind"] == "name")
     forms = F.flatten(F.transform(names, lambda e: F.array(
-        F.regexp_replace(e["entity"], rf"^{_TITLE}+", ""), _family(e["kind"], e["normal"]))))
+        F.regexp_replace(e["entity"], rf"^{_TITLES}", ""), _family(e["kind"], e["normal"]))))
     known = F.array_join(F.transform(F.sort_array(F.array_distinct(forms), asc=False),
                                      lambda form: F.replace(form, F.lit("."), F.lit(r"\."))), "|")
     around = F.slice(F.regexp_extract_all("text", F.lit(rf"(?s)(.*?)(?:{entity}|\z)"), F.lit(1)), 1, F.size("first") + 1)
@@ -287,19 +310,19 @@ def with_surrogates(docs: DataFrame, scratch: Scratch, *, key: str, id_col: str
     rare entities whose surrogate had to be drawn again need a join by id;
     text is not shuffled otherwise.
     """
-    entity, women = named or people()
+    named = named or people()
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                          F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = _with_entities(packed, entity)
+    found = _with_entities(packed, named.entity)
     spots = found.select("id", F.explode(_drawn_apart(F.col("entities"))).alias("e")).select("id", "e.*")
-    redraws = scratch.keep(_redraws(spots, key, women, scratch), "redraws")
+    redraws = scratch.keep(_redraws(spots, key, named, scratch), "redraws")
     if redraws.isEmpty():
         found = found.withColumn("again", F.lit(None).cast("map<string,int>"))
     else:
         per_row = spots.join(redraws, ["kind", "normal"]).groupBy(F.col("id").alias("spot")).agg(F.map_from_entries(
             F.collect_set(F.struct(F.concat_ws("/", "kind", "normal"), "attempt"))).alias("again"))
         found = found.join(per_row, found["id"].eqNullSafe(per_row["spot"]), "left")
-    new = surrogates(described(F.col("entities")), key, women, lambda kind, normal: F.coalesce(
+    new = surrogates(described(F.col("entities")), key, named, lambda kind, normal: F.coalesce(
         F.col("again")[F.concat_ws("/", kind, normal)], F.lit(0)))
     rebuilt = F.array_join(F.zip_with("pieces", new, lambda piece, given: F.concat(piece, F.coalesce(given, F.lit("")))), "")
     n_replaced = F.greatest(F.size("entities"), F.lit(0)).cast("long")
@@ -316,17 +339,20 @@ def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret that surrogates depend on, from the session's ``spark.marketlens.pii.key``."""
-    return spark.conf.get("spark.marketlens.pii.key", "marketlens")
+    """The secret that surrogates depend on, from ``spark.marketlens.pii.key``; if unset, one is drawn for the session."""
+    setting = "spark.marketlens.pii.key"
+    if not spark.conf.get(setting, ""):
+        spark.conf.set(setting, secrets.token_hex(32))
+    return spark.conf.get(setting)
 
 
 def session_people(spark: SparkSession) -> People:
     """Given names from the Parquet table ``(name, gender)`` at ``spark.marketlens.pii.names``, else the frequent ones.
 
-    Women have gender ``f``.
+    Women have gender ``f``, and names without a gender are those of either.
     """
     path = spark.conf.get("spark.marketlens.pii.names", "")
     if not path:
         return people()
-    rows = spark.read.parquet(path).select("name", F.coalesce(F.col("gender") == "f", F.lit(False)).alias("female")).collect()
-    return people([r["name"] for r in rows if r["female"]], [r["name"] for r in rows if not r["female"]])
+    rows = spark.read.parquet(path).select("name", "gender").collect()
+    return people([r["name"] for r in rows if r["gender"] in ("f", None)], [r["name"] for r in rows if r["gender"] != "f"])

@@ -130,6 +130,37 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert got.select("text").distinct().count() == len(rows)
 
 
+def test_very_long_entities_are_replaced(spark):
+    # Made-up addresses and credentials, far longer than real ones.
+    texts = ["x@a" + ".b" * 20_000, "token=" + "aB3\\" * 250_000 + "x", "token=" + "a😀" * 100_000, "Mr. " * 20_000 + "Smith",
+             "password=abcdefgh\\\\ end", "password=abc\\\\\\\\\\\\ end"]
+    mail, secret, mixed, titled, short, none = _replaced(spark, *texts)
+    assert mail.endswith(".example.org") and len(mail) < 100
+    assert len(secret) == len(texts[1]) and secret[10:14] != secret[14:18] and secret.count("\\") == 250_000
+    assert mixed.count("😀") == 100_000 and "a😀" * 12 not in mixed
+    assert "Smith" not in titled and titled.startswith("Mr. Mr. ")
+    assert short.endswith("\\\\ end") and "abcdefgh" not in short and none == texts[5]
+
+
+def test_titles_never_precede_a_name_of_the_other_gender(spark):
+    women, men = set(pii.NAMES["latin", "f"]), set(pii.NAMES["latin", "m"])
+    unlisted = ["Aoife", "Xqwen", "Zorvane", "Qadira", "Ulmo", "Weriba"]
+    texts = [f"{title} {name} Brennan, {name} Brennan" for name in unlisted for title in ("Mrs.", "Mr.")]
+    got = _replaced(spark, *texts)
+    assert not any(word in women | men for text in got for word in text.replace(",", "").split())
+    assert all(text.split(", ")[0].split(" ", 1)[1] == text.split(", ")[1] for text in got)
+    assert {_replaced(spark, "Mrs. Elena Garcia")[0].split()[1]} <= women
+
+
+def test_packing_nothing_and_long_white_space(spark):
+    docs = spark.createDataFrame([(1, " " * 1_200_000), (2, "a" + "\n" * 1_200_000 + "b")], "doc_id long, text string")
+    assert packing.pack_documents(docs.limit(0), ranks_path=packing.default_ranks()).count() == 0
+    rows = packing.pack_documents(docs, ranks_path=packing.default_ranks(), with_ids=False)
+    totals = {r["doc_id"]: (r["n"], r["all"]) for r in rows.groupBy("doc_id").agg(
+        F.sum("length").alias("n"), F.max("doc_tokens").alias("all")).collect()}
+    assert totals == {1: (1_200_001, 1_200_001), 2: (600_004, 600_004)}
+
+
 def test_packing_round_trip(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = {i: "some words, été 12! " * (i * 7 % 90) for i in range(60)} | {100: None, 101: "", 102: "x " * 9000}

@@ -40,12 +40,20 @@ def test_language_on_held_out_documents(spark, small_dir):
     truth = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang")
     rows = language.document_languages(spark, base).join(truth, "doc_id").where("held_out").toPandas()
     assert (rows["lang_pred"] == rows["lang"]).mean() > 0.97 and rows["score"].between(0, 1).all()
-    model = language.fit_language(["der die das und"] * 10 + ["the and of to"] * 10, ["de"] * 10 + ["en"] * 10)
+    inputs = [language.features(text) for text in ["der die das und"] * 10 + ["the and of to"] * 10]
+    model = language.fit_language(inputs, ["de"] * 10 + ["en"] * 10)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "the and the")], "doc_id long, text string")
     got = {r["doc_id"]: r["lang_pred"] for r in language.with_language(odd, model).collect()}
     assert got == {1: "und", 2: "und", 3: "und", 4: "en"}
 
 
+def test_language_without_anything_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        got = language.with_language(rows, language.train(rows)).select("lang_pred", "score").collect()
+        assert [tuple(r) for r in got] == [("und", 0.0)] * rows.count()
+
+
 def _plain_counts(text: str | None) -> tuple[list[int], int]:
     words = (text or "").split()
     windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))

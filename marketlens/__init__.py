@@ -14,7 +14,7 @@ Sub-packages:
 * ``operators`` - staging, roll-ups, star schema, marts, reports, profiling,
                   quality checks, inference, regression, experiments
 * ``plans``     - the warehouse wiring and the end-to-end jobs, one per question
-* ``streaming`` - incremental (Structured Streaming) versions of two jobs
+* ``streaming`` - Structured Streaming jobs and the incremental order fact
 """
 
 __version__ = "0.1.0"

@@ -9,14 +9,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import raw_days
+from marketlens.functions.columns import attach_scalars, raw_days
 from marketlens.operators.dashboard import product_categories
+from marketlens.operators.history import seller_record_at_purchase
 from marketlens.operators.ranking import with_running_sum
 
 EARTH_KM = 6371.0
 CUTOFF = "2018-01-01"
 
-NUMBERS = ["promised_days", "distance_km", "days_per_km", "weight_kg", "items", "sellers", "price", "freight"]
+NUMBERS = ["promised_days", "distance_km", "days_per_km", "weight_kg", "items", "sellers", "price", "freight",
+           "seller_late_rate"]
+PRIOR = 20  # deliveries at the usual late rate that a seller's own record is mixed with
 NAMES = ["customer_state", "seller_state", "category", "month", "weekday"]
 
 
@@ -29,13 +32,21 @@ def distance_km(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
 
 
 def purchase_features(facts: DataFrame, items: DataFrame, products: DataFrame, sellers: DataFrame,
-                      homes: DataFrame) -> DataFrame:
+                      homes: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """One row per order with the model's inputs; unknown numbers are 0, unknown names '?'.
 
     ``homes`` places each order's customer (order_id, home_lat, home_lng). The
     category and seller state are those of the dearest item, the distance is
-    that of the farthest seller.
+    that of the farthest seller. ``seller_late_rate`` is what was known at the
+    purchase of the order's worst seller, from orders placed before ``cutoff``
+    only, so that no scored order changes the risk of another.
     """
+    records = seller_record_at_purchase(items, facts, counted=F.col("purchased_at") < cutoff)
+    usual = records.agg(F.coalesce(F.try_divide(
+        F.sum(F.col("known_late_rate") * F.col("known_deliveries")), F.sum("known_deliveries")), F.lit(0.0)).alias("usual"))
+    late = F.coalesce(F.col("known_late_rate") * F.col("known_deliveries"), F.lit(0.0))
+    reliability = attach_scalars(records, usual).groupBy("order_id").agg(
+        F.max((late + PRIOR * F.col("usual")) / (F.col("known_deliveries") + PRIOR)).alias("seller_late_rate"))
     weights = products.groupBy("product_key").agg(F.max("weight_g").alias("weight_g"))
     lines = (items.join(product_categories(products), "product_key", "left").join(weights, "product_key", "left")
              .join(sellers.select("seller_key", F.col("state").alias("seller_state"), "lat", "lng"), "seller_key", "left")
@@ -51,7 +62,7 @@ def purchase_features(facts: DataFrame, items: DataFrame, products: DataFrame, s
         "order_id", "purchased_at", "is_late", "customer_state",
         raw_days("purchased_at", "estimated_delivery_at").alias("promised_days"),
         F.month("purchased_at").cast("string").alias("month"), F.weekday("purchased_at").cast("string").alias("weekday"))
-    rows = orders.join(baskets, "order_id", "left").withColumn(
+    rows = orders.join(baskets, "order_id", "left").join(reliability, "order_id", "left").withColumn(
         "days_per_km", F.col("promised_days") / (F.col("distance_km") + 100))
     return rows.select(
         "order_id", "purchased_at", "is_late",

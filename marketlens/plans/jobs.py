@@ -5,7 +5,7 @@ Each job wires a :class:`~marketlens.plans.warehouse.Warehouse` over it and
 returns a DataFrame; nothing but bounded aggregates reaches the Spark
 driver. Jobs that rank, fit models or need an input several times run a part of
 their work when called. The stored-output jobs (landing, warehouse build and checks, mart
-export, the two streams and the incremental order fact) write when called,
+export, the three streams and the incremental order fact) write when called,
 under the session's shared store, and return a report read from what they
 wrote.
 """
@@ -19,8 +19,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import (comments, dashboard, experiments, inference, late_risk, marts, profiling, quality,
-                                  reports)
+from marketlens.operators import (comments, dashboard, experiments, history, inference, late_risk, marts, profiling,
+                                  quality, reports)
 from marketlens.plans import publish
 from marketlens.plans.study import Study
 from marketlens.plans.warehouse import Warehouse
@@ -353,8 +353,17 @@ def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return comments.review_terms(wh.fact_orders, wh.stg_reviews)
 
 
+def seller_record_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each order's sellers when it was placed: deliveries, late rate and open orders."""
+    wh = _wh(spark, data_dir)
+    return history.seller_record_at_purchase(wh.sold_items, wh.fact_orders)
+
+
 def late_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late-delivery risk of newer orders, learnt from older ones; the average precision is logged."""
+    """Late-delivery risk of newer orders, learnt from older ones.
+
+    Scores and their average precision are stored in the shared folder; the precision is logged as well.
+    """
     wh = _wh(spark, data_dir)
     homes = (wh.stg_orders.select("order_id", "customer_id")
              .join(wh.stg_customers.select("customer_id", "zip_prefix"), "customer_id")
@@ -362,7 +371,7 @@ def late_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("order_id", F.col("lat").alias("home_lat"), F.col("lng").alias("home_lng")))
     features = late_risk.purchase_features(wh.fact_orders, wh.sold_items, wh.dim_product, wh.dim_seller, homes)
     scores = stored_once(late_risk.late_risk_scores(stored_once(features, "late_risk_inputs")), "late_risk_scores")
-    _LOG.info("late risk: %s", late_risk.average_precision(scores).first())
+    _LOG.info("late risk: %s", stored_once(late_risk.average_precision(scores), "late_risk_precision").first())
     return scores
 
 
@@ -616,6 +625,13 @@ def reviews_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, source, _state_dir(spark, "reviews_stream_latest", data_dir))
 
 
+def purchase_occasions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's purchase occasions, kept current from the raw orders read as a stream."""
+    source = table_path(data_dir, "shop_orders") + "*"
+    return incremental.occasions_stream(
+        spark, source, _wh(spark, data_dir).stg_customers, _state_dir(spark, "purchase_occasions", data_dir))
+
+
 def fact_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact kept current by month-by-month upserts instead of a rebuild."""
     wh = _wh(spark, data_dir)

@@ -1,22 +1,20 @@
-"""Structured Streaming versions of two jobs, plus the incremental order fact.
+"""Structured Streaming versions of three jobs, plus the incremental order fact.
 
-Both streams read raw Parquet files as they land (``maxFilesPerTrigger``
-files per micro-batch, oldest first), stage them with the batch staging
-functions and keep their running state in the checkpoint folder, so a
-restarted query resumes where it stopped. Results are kept in a
-:class:`~marketlens.sources.snapshots.SnapshotTable` whose versions are
-labelled by micro-batch id: a micro-batch replayed after a failure is
-recognised and skipped, which makes the sink exactly-once.
+The streams read raw Parquet files as they land (``maxFilesPerTrigger`` files
+per micro-batch, oldest first) and keep their state in the checkpoint folder,
+so a restarted query resumes where it stopped. Each micro-batch appends the
+rows it changed, with its number, to the result's folder; a key's newest row
+counts. A micro-batch repeated after a failure appends the same rows again,
+which changes nothing.
 
 * :func:`orders_monthly_stream` - orders, delivered and late orders per
-  purchase month. Order ids are de-duplicated in state, and a row that
-  arrives months late still lands in its own month: months are aggregation
-  keys, not event-time windows, so nothing is dropped by a watermark. The
-  state holds one entry per order id and one per month.
-* :func:`reviews_latest_stream` - the latest review per order, by the same
-  ranking as the batch ``latest_review``. ``min_by`` over the ranking key is
-  a streaming aggregate whose state is one row per order, so the result is
-  the same whatever order the rows arrive in.
+  purchase month. Order ids are remembered for as long as rows may be late,
+  then dropped from the state.
+* :func:`reviews_latest_stream` - the latest review per order, a streaming
+  aggregate with one row of state per order.
+* :func:`occasions_stream` - purchase occasions. Session windows would hand
+  out an occasion only once no order can join it any more; here it shows at
+  once, and two occasions become one when a late order closes the gap.
 * :func:`merge_fact_orders` - keeps the order fact current by replacing the
   purchase months whose inputs changed.
 """
@@ -24,27 +22,59 @@ recognised and skipped, which makes the sink exactly-once.
 from __future__ import annotations
 
 import os
+import sys
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from marketlens.functions.columns import attach_scalars, count_where, month_start
+from marketlens.functions.columns import attach_scalars, count_where, month_start, ts_micros
 from marketlens.operators import rollups, staging, star
 from marketlens.sources.raw import raw_schema
-from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.store import new_run_id, read_if_there
 
+# The state processor travels by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LATEST = "60 days"  # how long after later purchases an order may arrive
+GAP_SECONDS = 24 * 60 * 60  # orders up to this far apart belong to one occasion
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _raw_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(raw_schema(table))
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 
 
-def _run(query_frame: DataFrame, mode: str, sink, checkpoint: str) -> None:
-    query = (query_frame.writeStream.outputMode(mode).foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _dated(orders: DataFrame) -> DataFrame:
+    """Orders with a purchase time, which is also their event time."""
+    return (orders.where("purchased_at IS NOT NULL")
+            .withColumn("event_time", F.timestamp_micros(ts_micros("purchased_at"))).withWatermark("event_time", LATEST))
+
+
+def _newest(changed: DataFrame, key: Sequence[str], out_dir: str) -> DataFrame:
+    """Run a stream of changed rows over all files there now; return the newest row of each key."""
+    spark, path = changed.sparkSession, os.path.join(out_dir, "changes")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+
+    query = (changed.writeStream.outputMode("update").foreachBatch(append)
+             .option("checkpointLocation", os.path.join(out_dir, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
+    rows = read_if_there(spark, path)
+    if rows is None:
+        return spark.createDataFrame([], changed.schema)
+    rest = [c for c in changed.columns if c not in key]
+    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("newest"))
+    return newest.select(*[c if c in key else f"newest.{c}" for c in changed.columns])
 
 
 def monthly_order_counts(orders: DataFrame) -> DataFrame:
@@ -52,7 +82,7 @@ def monthly_order_counts(orders: DataFrame) -> DataFrame:
     delivered = F.col("order_status") == "delivered"
     late = (delivered & F.col("delivered_customer_at").isNotNull()
             & (F.to_date("delivered_customer_at") > F.to_date("estimated_delivery_at")))
-    return orders.groupBy(month_start("purchased_at").alias("month_start")).agg(
+    return orders.where("purchased_at IS NOT NULL").groupBy(month_start("purchased_at").alias("month_start")).agg(
         F.count(F.lit(1)).alias("orders"),
         count_where(delivered).alias("delivered_orders"),
         count_where(late).alias("late_orders"),
@@ -64,31 +94,100 @@ def orders_monthly_stream(spark: SparkSession, source: str, out_dir: str, *,
     """Run the monthly order count stream over all files now in ``source``.
 
     ``source`` is a folder or glob of raw order Parquet files; ``out_dir``
-    holds the query checkpoint and the result table. Returns the result.
+    holds the query checkpoint and the changed months. Orders without a
+    purchase time are left out, as are those that arrive later than ``LATEST``.
     """
-    staged = staging.stg_orders(_raw_stream(spark, source, "shop_orders", files_per_trigger))
-    counts = monthly_order_counts(staged.dropDuplicates(["order_id"]))
-    table = SnapshotTable(spark, os.path.join(out_dir, "table"), ["month_start"])
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch, str(batch_id))
-
-    _run(counts, "complete", sink, os.path.join(out_dir, "checkpoint"))
-    return table.read()
+    orders = _dated(staging.stg_orders(_raw_stream(spark, source, "shop_orders", files_per_trigger)))
+    return _newest(monthly_order_counts(orders.dropDuplicatesWithinWatermark(["order_id"])), ["month_start"], out_dir)
 
 
 def reviews_latest_stream(spark: SparkSession, source: str, out_dir: str, *,
                           files_per_trigger: int = 1) -> DataFrame:
     """Run the latest-review-per-order stream over all files now in ``source``."""
     staged = staging.stg_reviews(_raw_stream(spark, source, "order_reviews", files_per_trigger))
-    latest = rollups.latest_review(staged)
-    table = SnapshotTable(spark, os.path.join(out_dir, "table"), ["order_id"])
+    return _newest(rollups.latest_review(staged), ["order_id"], out_dir)
+
+
+class Occasions(StatefulProcessor):
+    """Keeps a person's occasions for as long as a late order can still join them.
+
+    Times are seconds since 1970. Changed occasions are handed out; one that
+    became part of an earlier one is handed out with 0 orders.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.open = handle.getListState("open", "started long, ended long, orders long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        before = {tuple(occasion) for occasion in self.open.get()}
+        new = [(at, at, 1) for frame in rows for at in frame["at"].tolist()]
+        now: list[tuple[int, int, int]] = []
+        for started, ended, orders in sorted([*before, *new]):
+            if now and started - now[-1][1] <= GAP_SECONDS:
+                first, last, count = now.pop()
+                started, ended, orders = first, max(last, ended), count + orders
+            now.append((started, ended, orders))
+        self._keep(now)
+        starts = {started for started, *_ in now}
+        changed = [o for o in now if o not in before] + [(s, e, 0) for s, e, _ in before if s not in starts]
+        yield self._rows(key, changed)
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        closed_until = timerValues.getCurrentWatermarkInMs() // 1000 - GAP_SECONDS
+        self._keep([tuple(o) for o in self.open.get() if o[1] >= closed_until])
+        yield self._rows(key, [])
+
+    @staticmethod
+    def _rows(key: tuple, occasions: list[tuple[int, int, int]]) -> pd.DataFrame:
+        rows = pd.DataFrame(occasions, columns=["started", "ended", "orders"], dtype="int64")
+        rows.insert(0, "customer_key", pd.Series([key[0]] * len(rows), dtype=object))
+        return rows
+
+    def _keep(self, occasions: list[tuple[int, int, int]]) -> None:
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer[0] if isinstance(timer, tuple) else timer)
+        if occasions:
+            self.open.put(occasions)
+            self.handle.registerTimer((min(ended for _, ended, _ in occasions) + GAP_SECONDS + 1) * 1000)
+        else:
+            self.open.clear()
+
+    def close(self) -> None:
+        pass
+
+
+def occasions_stream(spark: SparkSession, source: str, customers: DataFrame, out_dir: str, *,
+                     files_per_trigger: int = 1) -> DataFrame:
+    """Group each person's orders into purchase occasions, over all order files now in ``source``.
+
+    Orders at most a day apart belong together, and so do those linked by
+    others between them. ``customers`` are staged customer rows, which name the
+    person of each order; orders without one, or without a time, are left out.
+    """
+    orders = _dated(staging.stg_orders(_raw_stream(spark, source, "shop_orders", files_per_trigger)))
+    people = customers.select("customer_id", F.col("customer_unique_id").alias("customer_key"))
+    placed = (orders.join(people, "customer_id").where("customer_key IS NOT NULL")
+              .select("customer_key", F.unix_seconds("event_time").alias("at"), "event_time"))
+    changed = placed.groupBy("customer_key").transformWithStateInPandas(
+        Occasions(), "customer_key string, started long, ended long, orders long", "Update", "EventTime")
+    store = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)  # the only one that holds lists and timers
+    try:
+        newest = _newest(changed, ["customer_key", "started"], out_dir)
+    finally:
+        spark.conf.set(_STATE_STORE, store)
+
+    def time(seconds: str) -> Column:
+        return F.expr(f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+
+    return newest.where("orders > 0").select(
+        "customer_key", time("started").alias("started_at"), time("ended").alias("ended_at"), "orders")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, str(batch_id))
 
-    _run(latest, "update", sink, os.path.join(out_dir, "checkpoint"))
-    return table.read()
+def _purchase_month() -> Column:
+    """The month as text; orders without a purchase time share one of their own."""
+    return F.coalesce(F.date_format("purchased_at", "yyyy-MM"), F.lit("undated"))
 
 
 def _month_digests(orders: DataFrame, customers: DataFrame, children: list[DataFrame], lookup: DataFrame) -> DataFrame:
@@ -100,8 +199,8 @@ def _month_digests(orders: DataFrame, customers: DataFrame, children: list[DataF
     def checked(frame: DataFrame) -> Column:
         return F.xxhash64(*frame.columns).cast("decimal(38,0)").alias("check")
 
-    months = orders.select("order_id", "customer_id", F.date_format("purchased_at", "yyyy-MM").alias("month"))
-    own = orders.select(F.date_format("purchased_at", "yyyy-MM").alias("month"), checked(orders))
+    months = orders.select("order_id", "customer_id", _purchase_month().alias("month"))
+    own = orders.select(_purchase_month().alias("month"), checked(orders))
     linked = [child.select("order_id", checked(child)).join(months, "order_id") for child in children]
     linked.append(customers.select("customer_id", checked(customers)).join(months, "customer_id"))
     rows = reduce(DataFrame.unionByName, [own, *(x.select("month", "check") for x in linked)])
@@ -131,7 +230,7 @@ def merge_fact_orders(spark: SparkSession, raw: dict[str, DataFrame], out_dir: s
         markers.groupBy("month", "digest").agg(F.max("run").alias("run")).collect()}
     if open_ := sorted(current - applied.keys()):
         run = new_run_id()
-        batch = orders.where(F.date_format("purchased_at", "yyyy-MM").isin([month for month, _ in open_]))
+        batch = orders.where(_purchase_month().isin([month for month, _ in open_]))
         ids = batch.select("order_id")
         facts = star.fact_orders(
             batch, customers,
@@ -140,12 +239,17 @@ def merge_fact_orders(spark: SparkSession, raw: dict[str, DataFrame], out_dir: s
             rollups.latest_review(reviews.join(ids, "order_id", "left_semi")),
             regions,
         )
-        month = F.date_format("purchased_at", "yyyy-MM").alias("purchase_month")
-        facts.select("*", month).write.partitionBy("purchase_month").parquet(os.path.join(out_dir, "facts", run))
+        facts.select("*", _purchase_month().alias("purchase_month")).write.partitionBy("purchase_month").parquet(os.path.join(out_dir, "facts", run))
         recorded = spark.createDataFrame([(*batch, run) for batch in open_], "month string, digest string, run string")
         recorded.coalesce(1).write.mode("append").parquet(markers_path)
         applied |= dict.fromkeys(open_, run)
-    paths = [os.path.join(out_dir, "facts", applied[batch], f"purchase_month={batch[0]}") for batch in sorted(current)]
     empty = star.fact_orders(orders, customers, rollups.order_items_rollup(items), rollups.order_payments_rollup(payments),
-                             rollups.latest_review(reviews), regions)
-    return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+                             rollups.latest_review(reviews), regions).where("false")
+    months = defaultdict(list)
+    for month, digest in current:
+        months[applied[month, digest]].append(month)
+    schema = T.StructType(empty.schema.fields + [T.StructField("purchase_month", T.StringType())])
+    # A month whose orders all lack a customer has no folder, which a filter on the run's folder allows.
+    stored = [spark.read.schema(schema).parquet(os.path.join(out_dir, "facts", run)).where(F.col("purchase_month").isin(own))
+              for run, own in sorted(months.items())]
+    return reduce(DataFrame.unionByName, [frame.drop("purchase_month") for frame in stored]) if stored else empty

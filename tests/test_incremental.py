@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from marketlens.plans import jobs
 from marketlens.plans.warehouse import Warehouse
+from marketlens.sources.raw import raw_schema
 from marketlens.streaming import incremental
 
 
@@ -33,6 +36,79 @@ def test_monthly_stream_equals_batch_counts_across_restarts(spark, small_dir, sc
     assert again.exceptAll(expected).count() == 0
 
 
+def _orders(spark, rows: list[tuple[str, str | None]], path: str) -> None:
+    """Add a file of delivered orders, each of the customer with its own id."""
+    frame = spark.createDataFrame([(o, o, "delivered", at, None, None, None, "2018-12-31 00:00:00") for o, at in rows],
+                                  raw_schema("shop_orders"))
+    frame.coalesce(1).write.mode("append").parquet(path)
+
+
+def test_monthly_stream_forgets_old_ids_and_counts_late_orders(spark, scratch):
+    src, out = os.path.join(scratch, "orders"), os.path.join(scratch, "out")
+    batches = [[("a", "2018-01-05 10:00:00"), ("b", "2018-01-20 10:00:00"), ("blank", " ")],
+               [("c", "2018-03-10 10:00:00"), ("b", "2018-01-20 10:00:00")],
+               [("late", "2018-01-15 10:00:00"), ("d", "2018-08-01 10:00:00")],
+               [("e", "2018-08-02 10:00:00")]]
+    for batch in batches:
+        _orders(spark, batch, src)
+        got = incremental.orders_monthly_stream(spark, src, out)
+    assert {str(r["month_start"])[:7]: r["orders"] for r in got.collect()} == {"2018-01": 3, "2018-03": 1, "2018-08": 2}
+    ids = spark.read.format("statestore").option("operatorId", 1).load(os.path.join(out, "checkpoint"))
+    assert {r["key"][0] for r in ids.collect()} == {"d", "e"}
+
+
+def _occasions(times: dict[str, list[dt.datetime]]) -> set[tuple]:
+    out = set()
+    for person, own in times.items():
+        group: list[dt.datetime] = []
+        for at in [*sorted(own), None]:
+            if group and (at is None or at - group[-1] > dt.timedelta(days=1)):
+                out.add((person, group[0], group[-1], len(group)))
+                group = []
+            group.append(at)
+    return out
+
+
+def test_occasions_match_plain_grouping_whatever_arrives_first(spark, scratch):
+    draw, start = random.Random(3), dt.datetime(2018, 1, 1)
+    placed = [(f"o{i}", draw.choice("pqr"), start + dt.timedelta(hours=12 * draw.randint(0, 80))) for i in range(70)]
+    customers = spark.createDataFrame([(o, p) for o, p, _ in placed] + [("blank", "p"), ("none", None)],
+                                      "customer_id string, customer_unique_id string")
+    src, out = os.path.join(scratch, "orders"), os.path.join(scratch, "out")
+    times: dict[str, list[dt.datetime]] = {}
+    for part in range(0, len(placed), 25):
+        rows = placed[part:part + 25]
+        _orders(spark, [(o, str(at)) for o, _, at in rows] + [("blank", ""), ("unknown", str(start)), ("none", str(start))], src)
+        got = incremental.occasions_stream(spark, src, customers, out)
+        for _, person, at in rows:
+            times.setdefault(person, []).append(at)
+        assert {tuple(r) for r in got.collect()} == _occasions(times) and got.count() == len(_occasions(times))
+    # Much later orders close all occasions so far, which leave the state but stay in the result.
+    for late in (dt.datetime(2018, 8, 1), dt.datetime(2018, 8, 5)):
+        customers = customers.unionByName(spark.createDataFrame([(str(late), "p")], customers.schema))
+        _orders(spark, [(str(late), str(late))], src)
+        got = incremental.occasions_stream(spark, src, customers, out)
+        times["p"].append(late)
+    assert {tuple(r) for r in got.collect()} == _occasions(times)
+    state = spark.read.format("statestore").option("stateVarName", "open").load(os.path.join(out, "checkpoint"))
+    assert {r["key"][0] for r in state.collect()} == {"p"}
+
+
+def test_merge_takes_orders_without_customer_or_time(spark, small_dir, scratch):
+    wh = Warehouse(spark, small_dir)
+    orders = wh.raw["shop_orders"]
+    month = F.substring("order_purchase_timestamp", 1, 7)
+    blank = F.when(F.col("order_id") == orders.first()["order_id"], F.lit(" ")).otherwise(F.col("order_purchase_timestamp"))
+    orphans = orders.where(month == "2018-03").select("customer_id")
+    raw = wh.raw_tables | {"shop_orders": orders.withColumn("order_purchase_timestamp", blank),
+                           "order_customers": wh.raw["order_customers"].join(orphans, "customer_id", "left_anti")}
+    merged = incremental.merge_fact_orders(spark, raw, os.path.join(scratch, "merge"))
+    full = jobs.fact_orders(spark, small_dir)
+    assert merged.count() == full.where("purchase_date_key not between 20180301 and 20180331").count() < full.count()
+    assert merged.where("purchased_at IS NULL").count() == 1
+    assert incremental.merge_fact_orders(spark, raw, os.path.join(scratch, "merge")).exceptAll(merged).count() == 0
+
+
 def test_latest_review_stream_equals_batch(spark, small_dir, scratch):
     src = os.path.join(scratch, "reviews")
     _split_into_files(os.path.join(small_dir, "order_reviews.parquet"), src, 3)

@@ -1,4 +1,4 @@
-"""Stored outputs: landing, lookups, warehouse build, checks, exports, snapshots."""
+"""Stored outputs: landing, lookups, warehouse build, checks, exports."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import jobs, publish
 from marketlens.sources.raw import RAW_TABLES, SchemaMismatch
-from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.store import TableStore
 
 
@@ -78,14 +77,6 @@ def test_warehouse_tests_reports_every_check(spark, small_dir, scratch):
     assert stored == out["dup_review_ids"]["failures"]
 
 
-def test_snapshot_upsert_is_idempotent(spark, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "t"), ["k"])
-    assert table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), "b1")
-    assert table.upsert(spark.createDataFrame([("b", 20), ("c", 3)], "k string, v int"), "b2")
-    assert not table.upsert(spark.createDataFrame([("b", 99)], "k string, v int"), "b2")
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 20), ("c", 3)]
-
-
 def test_raw_csv_round_trip_keeps_text_exactly(spark, small_dir, scratch):
     from marketlens.sources.raw import read_raw, read_raw_csv, register_views
 

@@ -18,7 +18,7 @@ import math
 import os
 import pickle
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -60,7 +60,9 @@ class Tokens(NamedTuple):
                 Tokens(self.a[a:], self.a_end[a:], self.b[b:], self.b_end[b:]))
 
     def common_ends(self) -> np.ndarray:
-        return np.intersect1d(self.a_end, self.b_end, assume_unique=True)
+        at = np.searchsorted(self.b_end, self.a_end)
+        a_end, at = self.a_end[at < len(self.b_end)], at[at < len(self.b_end)]
+        return a_end[self.b_end[at] == a_end]
 
 
 class Groups(NamedTuple):
@@ -112,6 +114,20 @@ NO_TOKENS = Tokens(*np.zeros((4, 0), np.int64))
 NO_GROUPS = Groups(0, "", np.zeros(0, np.int64))
 
 
+@cache
+def _numerals(count: int) -> np.ndarray:
+    """The numbers below ``count`` as rows of ASCII digits, filled up with zero bytes."""
+    width = len(str(count))
+    return np.arange(count).astype(f"S{width}").view(np.uint8).reshape(count, width)
+
+
+def _written(ids: np.ndarray, marks: np.ndarray) -> str:
+    """Each id in decimal, followed by its mark."""
+    digits = _numerals(1 << int(ids.max()).bit_length())[ids]
+    signs = np.concatenate([digits, marks[:, None]], axis=1).ravel()
+    return signs[signs != 0].tobytes().decode("ascii")
+
+
 def closed(tokens: Tokens) -> tuple[Groups, Tokens]:
     """The groups of tokens that start at a common end, and the tokens after the last group."""
     ends = tokens.common_ends()
@@ -126,15 +142,14 @@ def closed(tokens: Tokens) -> tuple[Groups, Tokens]:
     links = np.repeat(a, count) << 32 | b[over]
 
     a_last, b_last = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
-    ids = np.empty(len(a) + len(b), object)
+    ids = np.empty(len(a) + len(b), np.int64)
     a_group, b_group = np.searchsorted(ends, a_end), np.searchsorted(ends, b_end)
     a_place = np.arange(len(a)) + np.concatenate(([0], b_last + 1))[a_group]
     b_place = np.arange(len(b)) + a_last[b_group] + 1
     ids[a_place], ids[b_place] = a, b
-    marks = np.full(len(ids), ",", object)
-    marks[a_place[a_last]], marks[b_place[b_last]] = "|", ";"
-    text = "".join([f"{i}{mark}" for i, mark in zip(ids.tolist(), marks.tolist(), strict=True)])
-    return Groups(len(ends), text[:-1], links), rest
+    marks = np.full(len(ids), ord(","), np.uint8)
+    marks[a_place[a_last]], marks[b_place[b_last]] = ord("|"), ord(";")
+    return Groups(len(ends), _written(ids, marks)[:-1], links), rest
 
 
 def fragment(tokens: Tokens) -> Fragment:
@@ -167,8 +182,9 @@ class Tokenizers:
     def __init__(self, ranks: bytes, model: bytes):
         self._a, self._b = ByteTokenizer(ranks), sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [(self._b.id_to_piece(i), self._b.is_byte(i)) for i in range(self._b.get_piece_size())]
-        self._a_bytes = self._a.token_bytes
-        self._b_bytes = [bytes([int(p[3:5], 16)]) if is_byte else p.replace("▁", " ").encode() for p, is_byte in pieces]
+        self._a_bytes = np.array(self._a.token_bytes, object)
+        self._b_bytes = np.array([bytes([int(p[3:5], 16)]) if is_byte else p.replace("▁", " ").encode()
+                                  for p, is_byte in pieces], object)
         self._a_size, self._b_size = (np.array([len(t) for t in table]) for table in (self._a_bytes, self._b_bytes))
 
     def tokens(self, a_text: str, a_offset: int, b_text: str, b_offset: int) -> Tokens | None:
@@ -176,11 +192,15 @@ class Tokenizers:
         a = self._a.encode(a_text).astype(np.int64)
         b = np.array(self._b.encode(b_text[1:]) if b_text else (), np.int64)
         for text, ids, table in ((a_text, a, self._a_bytes), (b_text, b, self._b_bytes)):
-            if b"".join([table[i] for i in ids.tolist()]) != text.encode():
+            if b"".join(table[ids].tolist()) != text.encode():
                 return None
         return Tokens(a, a_offset + np.cumsum(self._a_size[a]), b, b_offset + np.cumsum(self._b_size[b]))
 
 
+#: Workers keep their tokenizers from task to task.
+kept_tokenizers = cache(Tokenizers)
+
+
 def ranges(text: str, size: int) -> Iterator[tuple[str, int, str, int]]:
     """Ranges of about ``size`` characters: each tokenizer's part of the text and its byte offset."""
     at, offset = [0, 0], [0, 0]
@@ -323,7 +343,7 @@ def aligned_tokens(docs: DataFrame, scratch: Scratch, *, ranks_path: str, model_
         files = docs.sparkSession.sparkContext.broadcast((ranks.read(), model.read()))
 
     def tokenizers() -> Tokenizers:
-        return Tokenizers(*files.value)
+        return kept_tokenizers(*files.value)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     long = F.coalesce(F.char_length("text") > _CHUNK, F.lit(False))

@@ -197,8 +197,10 @@ class Tokenizers:
         return Tokens(a, a_offset + np.cumsum(self._a_size[a]), b, b_offset + np.cumsum(self._b_size[b]))
 
 
-#: Workers keep their tokenizers from task to task.
-kept_tokenizers = cache(Tokenizers)
+@cache
+def kept_tokenizers(ranks: bytes, model: bytes) -> Tokenizers:
+    """A worker keeps its tokenizers from task to task."""
+    return Tokenizers(ranks, model)
 
 
 def ranges(text: str, size: int) -> Iterator[tuple[str, int, str, int]]:

@@ -82,7 +82,10 @@ def eligible_traffic(facts: DataFrame, start: dt.date = WINDOW_START,
 
 def experiment_baseline(facts: DataFrame, group: str = "customer_region",
                         start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
-    """One-star baseline of late reviewed orders and monthly traffic, per group and overall."""
+    """One-star baseline of late reviewed orders and monthly traffic, per group and overall.
+
+    The overall row is always there; without such orders its figures are NULL.
+    """
     rows = late_reviewed(facts).select(
         F.col(group).alias("_g"), (F.col("review_score") == 1).alias("_one"),
         _in_window(start, end).alias("_in"), month_start("purchased_at").alias("_month"),
@@ -94,8 +97,10 @@ def experiment_baseline(facts: DataFrame, group: str = "customer_region",
             F.struct(F.lit(True).alias("_all"), F.lit(ALL).alias(group)),
         )).alias("_k"), "_one", "_in", "_month",
     ).select("_k.*", "_one", "_in", "_month")
+    overall = facts.sparkSession.range(1).select(F.lit(True).alias("_all"), F.lit(ALL).alias(group))
+    both = both.unionByName(overall, allowMissingColumns=True)
     rates = both.groupBy("_all", group).agg(
-        exact_ratio(count_where(F.col("_one")), F.count(F.lit(1))).cast("double").alias("rate_all"),
+        exact_ratio(count_where(F.col("_one")), F.count("_one")).cast("double").alias("rate_all"),
         exact_ratio(count_where(F.col("_one") & F.col("_in")), count_where(F.col("_in")))
         .cast("double").alias("rate_window"),
     )
@@ -300,7 +305,7 @@ def interim_looks(facts: DataFrame, splits: int = INTERIM_SPLITS, looks: int = L
         upto = F.col("_look") <= k
         cum += [count_where(upto).alias(f"n{k}"), count_where(upto & F.col("_one")).alias(f"x{k}")]
     units = staged.groupBy("customer_key").agg(*cum)
-    rows = units.select("*", _splits(splits))
+    rows = _spread(units).select("*", _splits(splits))
     a = arm_is_a(seed, F.col("split_no"), F.col("customer_key"))
     sums = []
     for k in range(1, looks + 1):

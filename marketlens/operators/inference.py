@@ -306,7 +306,7 @@ def score_rank_test(facts: DataFrame) -> DataFrame:
         F.max(F.when(~F.col("is_late"), F.col("_median"))).alias("median_on_time"),
     )
     return attach_scalars(sums, medians).select(
-        F.col("n1d").cast("bigint").alias("n1"), F.col("n2d").cast("bigint").alias("n2"),
+        *[F.coalesce(F.col(f"{n}d").cast("bigint"), F.lit(0)).alias(n) for n in ("n1", "n2")],
         "u", z.alias("z"), normal_p_two_sided(z).alias("p_value"), "median_late", "median_on_time",
         F.when(F.col("n1d") * F.col("n2d") > 0,
                2 * F.col("u") / (F.col("n1d") * F.col("n2d")) - 1).alias("rank_biserial"),

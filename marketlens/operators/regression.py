@@ -3,9 +3,9 @@
 The model is fitted by Newton's method. Each iteration is one distributed
 pass: ``mapInArrow`` turns every partition of the persisted design matrix
 into partial sums of the gradient, the Hessian (XᵀWX) and the
-log-likelihood, one row per partition, and the Spark driver adds those
-partials and solves the small k x k system. The driver therefore holds
-k² numbers per partition, never rows. The inverse Hessian at the optimum is
+log-likelihood. A few tasks add these up, and the Spark driver solves the
+small k x k system. It therefore receives a few times k² numbers per step,
+however many partitions there are. The inverse Hessian at the optimum is
 the covariance used by the Wald intervals and the delta-method marginal
 effects. Variance inflation factors come from one more pass of cross
 products.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,6 +33,8 @@ from marketlens.operators.ranking import with_row_index, with_running_sum
 # without the package being installed on their hosts.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Tasks that add up the partial sums of all partitions.
+ADDING_TASKS = 8
 MAX_ITER = 200
 TOLERANCE = 1e-8
 # Base levels of the categorical terms.
@@ -112,15 +115,15 @@ def build_design(study: DataFrame, top_categories: int = TOP_CATEGORIES) -> Desi
     dummies: list[str] = []
     for v in pay_levels:
         name = f"pay_{_slug(v)}"
-        cols.append((F.col("_pay") == v).cast("int").alias(name))
+        cols.append(F.col("_pay").eqNullSafe(v).cast("int").alias(name))
         dummies.append(name)
     for v in region_levels:
         name = f"region_{_slug(v)}"
-        cols.append((F.col("customer_region") == v).cast("int").alias(name))
+        cols.append(F.col("customer_region").eqNullSafe(v).cast("int").alias(name))
         dummies.append(name)
     for v in cat_levels:
         name = f"cat_{_slug(v)}"
-        cols.append((F.col("category_group") == v).cast("int").alias(name))
+        cols.append(F.col("category_group").eqNullSafe(v).cast("int").alias(name))
         dummies.append(name)
     terms = NUMERIC_TERMS + dummies
     return Design(base.select(*cols), terms, BINARY_TERMS | set(dummies))
@@ -141,36 +144,43 @@ def _matrix(batch: pa.RecordBatch, terms: list[str]) -> np.ndarray:
     return np.column_stack(cols)
 
 
-def _newton_partials(rows: DataFrame, terms: list[str], beta: np.ndarray):
+def _summed(rows: DataFrame, of_batch: Callable[[pa.RecordBatch], tuple], *shapes: tuple[int, ...]) -> list[np.ndarray]:
+    """Add up the arrays of the given shapes that ``of_batch`` returns for every batch of rows."""
+    sizes = [math.prod(shape) for shape in shapes]
+
+    def batch_sums(batches):
+        total = np.zeros(sum(sizes))
+        for b in batches:
+            if b.num_rows:
+                total += np.concatenate([np.ravel(values) for values in of_batch(b)])
+        yield pa.RecordBatch.from_pydict({"sums": [total]})
+
+    def partial_sums(batches):
+        total = np.zeros(sum(sizes))
+        for b in batches:
+            total += b.column("sums").flatten().to_numpy().reshape(-1, len(total)).sum(axis=0)
+        yield pa.RecordBatch.from_pydict({"sums": [total]})
+
+    per_partition = rows.mapInArrow(batch_sums, "sums array<double>")
+    few = per_partition.repartition(ADDING_TASKS).mapInArrow(partial_sums, "sums array<double>").collect()
+    total = np.sum([r["sums"] for r in few], axis=0)
+    return [part.reshape(shape) for part, shape in zip(np.split(total, np.cumsum(sizes)[:-1]), shapes, strict=True)]
+
+
+def _newton_sums(rows: DataFrame, terms: list[str], beta: np.ndarray):
     """Summed gradient, Hessian, log-likelihood and count at ``beta`` (one pass)."""
     k = len(terms) + 1
 
-    def partials(batches):
-        h = np.zeros((k, k))
-        g = np.zeros(k)
-        ll, n = 0.0, 0
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            x = _matrix(b, terms)
-            y = b.column("label").to_numpy(zero_copy_only=False).astype("float64")
-            eta = x @ beta
-            p = 1.0 / (1.0 + np.exp(-eta))
-            w = p * (1.0 - p)
-            h += x.T @ (x * w[:, None])
-            g += x.T @ (y - p)
-            ll += float(np.sum(y * eta - np.logaddexp(0.0, eta)))
-            n += b.num_rows
-        yield pa.RecordBatch.from_pydict(
-            {"h": [h.ravel().tolist()], "g": [g.tolist()], "ll": [ll], "n": [n]}
-        )
-
-    out = rows.select("label", *terms).mapInArrow(
-        partials, "h array<double>, g array<double>, ll double, n bigint"
-    ).collect()
-    h = np.sum([np.array(r["h"]) for r in out], axis=0).reshape(k, k)
-    g = np.sum([np.array(r["g"]) for r in out], axis=0)
-    return g, h, float(sum(r["ll"] for r in out)), int(sum(r["n"] for r in out))
+    def of_batch(b):
+        x = _matrix(b, terms)
+        y = b.column("label").to_numpy(zero_copy_only=False).astype("float64")
+        eta = x @ beta
+        p = 1.0 / (1.0 + np.exp(-eta))
+        w = p * (1.0 - p)
+        return x.T @ (y - p), x.T @ (x * w[:, None]), np.sum(y * eta - np.logaddexp(0.0, eta)), b.num_rows
+
+    g, h, ll, n = _summed(rows.select("label", *terms), of_batch, (k,), (k, k), (), ())
+    return g, h, float(ll), int(n)
 
 
 @dataclass
@@ -206,7 +216,7 @@ def fit_logit(rows: DataFrame, terms: list[str], binary: set[str] | None = None,
         converged, n, ll, h = False, 0, None, None
         it, squares = 0, None
         for it in range(1, max_iter + 1):
-            g, h, ll, n = _newton_partials(rows, terms, beta)
+            g, h, ll, n = _newton_sums(rows, terms, beta)
             if n == 0:
                 break
             squares = 4 * np.diag(h) if squares is None else squares  # at first every p(1 - p) is 1/4
@@ -281,9 +291,8 @@ def marginal_effects(spark, rows: DataFrame, model: LogitModel, z: float = Z_975
     """Average marginal effects with delta-method standard errors, in one pass over the rows.
 
     A 0/1 term's effect is the mean of p(x with the term 1) - p(x with it 0);
-    any other term's is beta_j * mean(p(1 - p)). Each partition returns the
-    summed effects and their gradients in beta; the covariance then gives
-    the variance g' Σ g.
+    any other term's is beta_j * mean(p(1 - p)). The pass sums the effects and
+    their gradients in beta; the covariance then gives the variance g' Σ g.
     """
     schema = "term string, ame double, std_err double, ci_low double, ci_high double, p_value double"
     if not model.converged:
@@ -292,41 +301,31 @@ def marginal_effects(spark, rows: DataFrame, model: LogitModel, z: float = Z_975
     k = len(terms) + 1
     is_bin = np.array([t in model.binary for t in terms])
 
-    def partials(batches):
+    def of_batch(b):
         eff = np.zeros(k - 1)
         grad = np.zeros((k - 1, k))
-        n = 0
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            x = _matrix(b, terms)
-            eta = x @ beta
-            p = 1.0 / (1.0 + np.exp(-eta))
-            w = p * (1.0 - p)
-            dw = w * (1.0 - 2.0 * p)
-            for j in range(1, k):
-                if is_bin[j - 1]:
-                    eta1 = eta + beta[j] * (1.0 - x[:, j])
-                    eta0 = eta - beta[j] * x[:, j]
-                    p1, p0 = 1.0 / (1.0 + np.exp(-eta1)), 1.0 / (1.0 + np.exp(-eta0))
-                    eff[j - 1] += float(np.sum(p1 - p0))
-                    x1, x0 = x.copy(), x.copy()
-                    x1[:, j], x0[:, j] = 1.0, 0.0
-                    grad[j - 1] += x1.T @ (p1 * (1 - p1)) - x0.T @ (p0 * (1 - p0))
-                else:
-                    eff[j - 1] += beta[j] * float(np.sum(w))
-                    gj = beta[j] * (x.T @ dw)
-                    gj[j] += float(np.sum(w))
-                    grad[j - 1] += gj
-            n += b.num_rows
-        yield pa.RecordBatch.from_pydict(
-            {"eff": [eff.tolist()], "grad": [grad.ravel().tolist()], "n": [n]}
-        )
-
-    out = rows.select(*terms).mapInArrow(partials, "eff array<double>, grad array<double>, n bigint").collect()
-    n = sum(r["n"] for r in out)
-    eff = np.sum([np.array(r["eff"]) for r in out], axis=0) / n
-    grad = np.sum([np.array(r["grad"]) for r in out], axis=0).reshape(k - 1, k) / n
+        x = _matrix(b, terms)
+        eta = x @ beta
+        p = 1.0 / (1.0 + np.exp(-eta))
+        w = p * (1.0 - p)
+        dw = w * (1.0 - 2.0 * p)
+        for j in range(1, k):
+            if is_bin[j - 1]:
+                eta1 = eta + beta[j] * (1.0 - x[:, j])
+                eta0 = eta - beta[j] * x[:, j]
+                p1, p0 = 1.0 / (1.0 + np.exp(-eta1)), 1.0 / (1.0 + np.exp(-eta0))
+                eff[j - 1] = np.sum(p1 - p0)
+                x1, x0 = x.copy(), x.copy()
+                x1[:, j], x0[:, j] = 1.0, 0.0
+                grad[j - 1] = x1.T @ (p1 * (1 - p1)) - x0.T @ (p0 * (1 - p0))
+            else:
+                eff[j - 1] = beta[j] * np.sum(w)
+                grad[j - 1] = beta[j] * (x.T @ dw)
+                grad[j - 1, j] += np.sum(w)
+        return eff, grad, b.num_rows
+
+    eff, grad, n = _summed(rows.select(*terms), of_batch, (k - 1,), (k - 1, k), ())
+    eff, grad = eff / n, grad / n
     var = np.einsum("ij,jk,ik->i", grad, model.cov, grad)
     se = np.sqrt(np.maximum(var, 0.0))
     data = [(t, float(eff[i]), float(se[i])) for i, t in enumerate(terms)]
@@ -342,28 +341,16 @@ def marginal_effects(spark, rows: DataFrame, model: LogitModel, z: float = Z_975
 def variance_inflation(spark, rows: DataFrame, terms: list[str]) -> DataFrame:
     """VIF per term: the diagonal of the inverse correlation matrix of the terms.
 
-    Sums and cross products are accumulated per partition in one pass; a
-    constant term, or one that others determine exactly, gives NULL.
+    Sums and cross products are accumulated in one pass; a constant term, or
+    one that others determine exactly, gives NULL.
     """
     k = len(terms)
 
-    def partials(batches):
-        s = np.zeros(k)
-        xx = np.zeros((k, k))
-        n = 0
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            x = _matrix(b, terms)[:, 1:]
-            s += x.sum(axis=0)
-            xx += x.T @ x
-            n += b.num_rows
-        yield pa.RecordBatch.from_pydict({"s": [s.tolist()], "xx": [xx.ravel().tolist()], "n": [n]})
-
-    out = rows.select(*terms).mapInArrow(partials, "s array<double>, xx array<double>, n bigint").collect()
-    n = sum(r["n"] for r in out)
-    s = np.sum([np.array(r["s"]) for r in out], axis=0)
-    xx = np.sum([np.array(r["xx"]) for r in out], axis=0).reshape(k, k)
+    def of_batch(b):
+        x = _matrix(b, terms)[:, 1:]
+        return x.sum(axis=0), x.T @ x, b.num_rows
+
+    s, xx, n = _summed(rows.select(*terms), of_batch, (k,), (k, k), ())
     mean = s / n
     cov = xx / n - np.outer(mean, mean)
     sd = np.sqrt(np.maximum(np.diag(cov), 0.0))

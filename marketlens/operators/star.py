@@ -48,16 +48,15 @@ def _calendar(days: DataFrame) -> DataFrame:
 
 
 def dim_date_for(orders: DataFrame) -> DataFrame:
-    """Calendar covering the orders' purchase years, one row per day.
+    """The planned calendar, one row per day, longer where orders were placed outside it.
 
-    The span runs from 1 January of the first purchase year to 31 December of
-    the last, generated with ``sequence`` from the two bounds, so its size
-    grows with the years covered, not with the orders.
+    It then starts with the month of the first purchase or ends with the month
+    of the last, so that every order finds its day.
     """
-    bounds = orders.agg(F.min("purchased_at").alias("_lo"), F.max("purchased_at").alias("_hi"))
-    days = bounds.filter(F.col("_lo").isNotNull()).select(F.explode(F.sequence(
-        F.trunc(F.to_date("_lo"), "year"),
-        F.date_sub(F.add_months(F.trunc(F.to_date("_hi"), "year"), 12), 1),
+    bounds = orders.agg(F.to_date(F.min("purchased_at")).alias("_lo"), F.to_date(F.max("purchased_at")).alias("_hi"))
+    days = bounds.select(F.explode(F.sequence(
+        F.least(F.lit(CALENDAR_START), F.trunc("_lo", "month")),
+        F.greatest(F.lit(CALENDAR_END - dt.timedelta(days=1)), F.last_day("_hi")),
     )).alias("date_day"))
     return _calendar(days)
 

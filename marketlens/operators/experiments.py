@@ -281,31 +281,18 @@ def srm_check(facts: DataFrame, seeds: Sequence[int] = SRM_SEEDS, alpha: float =
                          "p_value", (F.col("p_value") < alpha).alias("mismatch"))
 
 
-def interim_looks(facts: DataFrame, splits: int = INTERIM_SPLITS, looks: int = LOOKS, seed: int = SEED,
-                  alpha: float = ALPHA, start: dt.date = WINDOW_START,
-                  end: dt.date = WINDOW_END) -> DataFrame:
-    """Peeking at ten interim looks against testing once, over hashed A/A splits.
+def tested_looks(orders: DataFrame, splits: int, looks: int, seed: int) -> DataFrame:
+    """The z-test of every split at every look, over ``orders(customer_key, look, one_star)``.
 
-    Window orders are cut into ``looks`` equal stretches of purchase time
-    between the first and last window purchase; look k sees every order up
-    to the end of stretch k. Each customer carries its cumulative orders and
-    one-star orders at each look, so a split needs one pass over customers.
+    A look sees its own orders and all before it. Each customer carries its
+    cumulative orders and one-star orders at each look, so a split needs one
+    pass over customers.
     """
-    window = late_reviewed(facts).filter(_in_window(start, end))
-    secs = F.unix_timestamp(F.col("purchased_at").cast("timestamp"))
-    bounds = window.agg(F.min(secs).alias("_lo"), F.max(secs).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")).cast("double") / looks
-    look = F.when(width > 0, F.least(F.floor((secs - F.col("_lo")) / width) + 1, F.lit(looks))).otherwise(
-        F.lit(1)).cast("int")
-    staged = attach_scalars(window, bounds).select(
-        "customer_key", look.alias("_look"), (F.col("review_score") == 1).alias("_one")
-    )
     cum = []
     for k in range(1, looks + 1):
-        upto = F.col("_look") <= k
-        cum += [count_where(upto).alias(f"n{k}"), count_where(upto & F.col("_one")).alias(f"x{k}")]
-    units = staged.groupBy("customer_key").agg(*cum)
-    rows = _spread(units).select("*", _splits(splits))
+        upto = F.col("look") <= k
+        cum += [count_where(upto).alias(f"n{k}"), count_where(upto & F.col("one_star")).alias(f"x{k}")]
+    rows = _spread(orders.groupBy("customer_key").agg(*cum)).select("*", _splits(splits))
     a = arm_is_a(seed, F.col("split_no"), F.col("customer_key"))
     sums = []
     for k in range(1, looks + 1):
@@ -315,13 +302,33 @@ def interim_looks(facts: DataFrame, splits: int = INTERIM_SPLITS, looks: int = L
             F.sum(F.when(~a, F.col(f"n{k}")).otherwise(0)).alias(f"nb{k}"),
             F.sum(F.when(~a, F.col(f"x{k}")).otherwise(0)).alias(f"xb{k}"),
         ]
-    per_split = rows.groupBy("split_no").agg(*sums)
-    per_look = per_split.select("split_no", F.explode(F.array(*[
+    per_look = rows.groupBy("split_no").agg(*sums).select("split_no", F.explode(F.array(*[
         F.struct(F.lit(k).alias("look"), F.col(f"na{k}").alias("n_a"), F.col(f"xa{k}").alias("x_a"),
                  F.col(f"nb{k}").alias("n_b"), F.col(f"xb{k}").alias("x_b"))
         for k in range(1, looks + 1)
     ])).alias("_l")).select("split_no", "_l.*")
-    tested = per_look.select("split_no", "look", "n_a", "n_b", *_z_columns("x_a", "n_a", "x_b", "n_b"))
+    return per_look.select("split_no", "look", "n_a", "n_b", *_z_columns("x_a", "n_a", "x_b", "n_b"))
+
+
+def interim_looks(facts: DataFrame, splits: int = INTERIM_SPLITS, looks: int = LOOKS, seed: int = SEED,
+                  alpha: float = ALPHA, start: dt.date = WINDOW_START,
+                  end: dt.date = WINDOW_END) -> DataFrame:
+    """Peeking at ten interim looks against testing once, over hashed A/A splits.
+
+    Window orders are cut into ``looks`` equal stretches of purchase time
+    between the first and last window purchase; look k sees every order up
+    to the end of stretch k.
+    """
+    window = late_reviewed(facts).filter(_in_window(start, end))
+    secs = F.unix_timestamp(F.col("purchased_at").cast("timestamp"))
+    bounds = window.agg(F.min(secs).alias("_lo"), F.max(secs).alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo")).cast("double") / looks
+    look = F.when(width > 0, F.least(F.floor((secs - F.col("_lo")) / width) + 1, F.lit(looks))).otherwise(
+        F.lit(1)).cast("int")
+    staged = attach_scalars(window, bounds).select(
+        "customer_key", look.alias("look"), (F.col("review_score") == 1).alias("one_star")
+    )
+    tested = tested_looks(staged, splits, looks, seed)
     sig = (F.col("p_value") < alpha).cast("int")
     so_far = Window.partitionBy("split_no").orderBy("look").rowsBetween(Window.unboundedPreceding, 0)
     flagged = tested.select("look", (F.col("n_a") + F.col("n_b")).alias("cum_orders"),

@@ -153,3 +153,23 @@ def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, out: st
     offsets = totals.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     joined = summed.join(F.broadcast(offsets), "_pid", "inner")
     return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
+
+
+def with_closest(df: DataFrame, key: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Add ``before`` and ``after``: the nearest non-NULL ``value`` at or before, and at or after, each row's ``key``.
+
+    Values have to ascend with the key, as a struct that starts with it does.
+    Rows are range-partitioned, and each partition takes over the last value
+    of those before it and the first of those after it.
+    """
+    ranged = _materialize(df.repartitionByRange(partitions or _partitions(df), key).withColumn("_pid", F.spark_partition_id()))
+    ends = ranged.groupBy("_pid").agg(F.min(value).alias("_first"), F.max(value).alias("_last"))
+    one = Window.partitionBy(F.lit(1))
+    carried = ends.select(
+        "_pid", F.max("_last").over(one.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.min("_first").over(one.orderBy(F.desc("_pid")).rowsBetween(Window.unboundedPreceding, -1)).alias("_after"))
+    local = Window.partitionBy("_pid")
+    return (ranged.join(F.broadcast(carried), "_pid")
+            .withColumn("before", F.coalesce(F.max(value).over(local.orderBy(key)), "_before"))
+            .withColumn("after", F.coalesce(F.min(value).over(local.orderBy(F.desc(key))), "_after"))
+            .drop("_pid", "_before", "_after"))

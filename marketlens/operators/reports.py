@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import attach_scalars, count_where, exact_ratio
+from marketlens.functions.columns import attach_scalars, count_where, exact_ratio, plain_ratio
 from marketlens.operators.marts import kpi_summary, seller_orders
 
 # Months of the year compared by the same-period growth report.
@@ -166,3 +166,60 @@ def late_vs_on_time(facts: DataFrame) -> DataFrame:
         "median_score",
     )
 
+
+
+def promise_review(facts: DataFrame) -> DataFrame:
+    """Days to add to each customer state's promises so that it is late no more often than the marketplace.
+
+    Works on how many orders came how many days late, so a state is a few
+    hundred rows however many orders it has. Shares are compared as products of
+    whole numbers. Without a single punctual order there is no such shift.
+    """
+    dated = facts.filter(F.col("is_late").isNotNull())
+    cells = dated.groupBy("customer_state", "days_late").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_late").alias("late"),
+        F.sum("promised_days").alias("promised"))
+    state, everything = Window.partitionBy("customer_state"), Window.partitionBy(F.lit(1))
+    later = state.orderBy(F.desc("days_late")).rowsBetween(Window.unboundedPreceding, -1)
+    moved = cells.select(
+        "*", F.coalesce(F.sum("n").over(later), F.lit(0)).alias("still_late"), F.sum("n").over(state).alias("orders"),
+        F.sum("n").over(everything).alias("all_orders"), F.sum("late").over(everything).alias("all_late"))
+    enough = (F.col("still_late") * F.col("all_orders") <= F.col("all_late") * F.col("orders")) & (
+        F.col("all_late") < F.col("all_orders"))
+    best = F.min(F.when(enough, F.struct("days_late", "still_late")))
+    return moved.groupBy("customer_state").agg(
+        F.sum("n").alias("orders"), F.sum("late").alias("late"), F.sum("promised").alias("promised"), best.alias("best"),
+    ).select(
+        "customer_state", "orders", plain_ratio("late", "orders").alias("late_rate"),
+        plain_ratio("promised", "orders").alias("avg_promised_days"), F.col("best.days_late").cast("int").alias("shift_days"),
+        plain_ratio("best.still_late", "orders").alias("new_late_rate"))
+
+
+def category_affinity(items: DataFrame, facts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Pairs of categories that the same people buy, with the lift over buying them independently.
+
+    ``categories(product_key, category)`` has one row per product. People and
+    orders are first reduced to the categories they hold, of which there are a
+    few dozen, so even a reseller's pairs are bounded.
+    """
+    sold = (items.select("order_id", "product_key").join(facts.where("is_delivered").select("order_id", "customer_key"), "order_id")
+            .join(categories.where("category <> 'unknown'"), "product_key").select("customer_key", "order_id", "category").distinct())
+
+    def pairs(held: DataFrame, count: str) -> DataFrame:
+        ordered = F.array_sort(F.collect_set("category"))
+        both = F.flatten(F.transform("held", lambda a, i: F.transform(
+            F.slice("held", i + 2, F.size("held")), lambda b: F.struct(a.alias("category_a"), b.alias("category_b")))))
+        return held.agg(ordered.alias("held")).select(F.explode(both).alias("pair")).groupBy("pair").agg(
+            F.count(F.lit(1)).alias(count))
+
+    bought = sold.select("customer_key", "category").distinct()
+    people = bought.groupBy("category").agg(F.count(F.lit(1)).alias("people"))
+    together = pairs(bought.groupBy("customer_key"), "people_both").join(
+        pairs(sold.groupBy("order_id"), "orders_both"), "pair", "left").select(
+            "pair.*", "people_both", F.coalesce("orders_both", F.lit(0)).alias("orders_both"))
+    named = (together.join(people.select(F.col("category").alias("category_a"), F.col("people").alias("people_a")), "category_a")
+             .join(people.select(F.col("category").alias("category_b"), F.col("people").alias("people_b")), "category_b"))
+    everyone = bought.agg(F.count_distinct("customer_key").alias("everyone"))
+    lift = plain_ratio(F.col("people_both").cast("double") * F.col("everyone"), F.col("people_a").cast("double") * F.col("people_b"))
+    return attach_scalars(named, everyone).select(
+        "category_a", "category_b", "people_a", "people_b", "people_both", "orders_both", lift.alias("lift"))

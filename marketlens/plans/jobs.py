@@ -19,12 +19,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import (comments, dashboard, experiments, history, inference, late_risk, marts, profiling,
-                                  quality, reports)
+from marketlens.operators import (comments, dashboard, experiments, geography, history, inference, intervals, late_risk,
+                                  marts, profiling, quality, reports, sequential)
 from marketlens.plans import publish
 from marketlens.plans.study import Study
 from marketlens.plans.warehouse import Warehouse
-from marketlens.sources.raw import table_path
+from marketlens.sources.raw import RAW_TABLES, schema_report, table_path
 from marketlens.sources.store import default_root, stored_once
 from marketlens.streaming import incremental
 
@@ -359,15 +359,41 @@ def seller_record_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.seller_record_at_purchase(wh.sold_items, wh.fact_orders)
 
 
+def zip_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A position for every customer's and seller's zip; zips without known points borrow their neighbour's."""
+    return _wh(spark, data_dir).zip_positions
+
+
+def seller_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where buyers are served from afar, and how much nearer a seller of the same category would be."""
+    wh = _wh(spark, data_dir)
+    positions = stored_once(wh.zip_positions, "zip_positions")
+    return geography.seller_supply_gaps(wh.sold_items, wh.fact_orders, wh.dim_product, wh.home_zips, wh.stg_sellers, positions)
+
+
+def kpi_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average order value and median delivery and promised days per region, with 95% intervals."""
+    return intervals.kpi_intervals(_wh(spark, data_dir).fact_orders)
+
+
+def promise_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days to add to or cut from each customer state's promised delivery dates."""
+    return reports.promise_review(_wh(spark, data_dir).fact_orders)
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product categories the same people buy."""
+    wh = _wh(spark, data_dir)
+    return reports.category_affinity(wh.sold_items, wh.fact_orders, dashboard.product_categories(wh.dim_product))
+
+
 def late_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-delivery risk of newer orders, learnt from older ones.
 
     Scores and their average precision are stored in the shared folder; the precision is logged as well.
     """
     wh = _wh(spark, data_dir)
-    homes = (wh.stg_orders.select("order_id", "customer_id")
-             .join(wh.stg_customers.select("customer_id", "zip_prefix"), "customer_id")
-             .join(wh.zip_centroids, "zip_prefix")
+    homes = (wh.home_zips.join(wh.zip_centroids, "zip_prefix")
              .select("order_id", F.col("lat").alias("home_lat"), F.col("lng").alias("home_lng")))
     features = late_risk.purchase_features(wh.fact_orders, wh.sold_items, wh.dim_product, wh.dim_seller, homes)
     scores = stored_once(late_risk.late_risk_scores(stored_once(features, "late_risk_inputs")), "late_risk_scores")
@@ -567,6 +593,19 @@ def interim_looks(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.interim_looks(_wh(spark, data_dir).fact_orders)
 
 
+def sequential_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Limits for ten interim looks that keep the overall false-positive rate at 5%."""
+    wh = _wh(spark, data_dir)
+    return sequential.sequential_limits(stored_once(experiments.late_reviewed(wh.fact_orders), "late_reviewed"))
+
+
+def ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control against treatment over the experiment window; the decision that follows is stored beside it."""
+    readout = stored_once(sequential.ab_test_readout(_wh(spark, data_dir).fact_orders), "ab_test_readout")
+    _LOG.info("test decision: %s", stored_once(sequential.ship_decision(readout), "ab_test_decision").first())
+    return readout
+
+
 def late_delivery_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's eighteen headline numbers from one population and one set of fits."""
     return Study(_wh(spark, data_dir)).headline()
@@ -583,6 +622,16 @@ def raw_landing(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return publish.raw_landing(spark, data_dir, root)
 
 
+def row_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land the extracts and compare each landed table's rows with the number expected."""
+    return publish.row_counts(spark, data_dir, root)
+
+
+def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extract's columns beside the declared ones."""
+    return schema_report(spark, {name: spark.read.parquet(table_path(data_dir, name)).schema for name in RAW_TABLES})
+
+
 def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the six core tables and seven marts as one published set."""
     return publish.warehouse_build(spark, data_dir, root)

@@ -127,6 +127,40 @@ def raw_landing(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return _union(reports)
 
 
+class RowsDiffer(ValueError):
+    """A landed table doesn't have the rows that were expected."""
+
+
+def compare_row_counts(landed: Mapping[str, DataFrame], expected: DataFrame) -> DataFrame:
+    """Rows and columns of each landed table beside ``expected(table_name, expected_rows)``; without an expectation nothing matches."""
+    counted = _union([frame.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count", F.lit(len(frame.columns)).alias("column_count"))
+        for name, frame in landed.items()])
+    return counted.join(expected, "table_name", "left").select(
+        "table_name", "row_count", "column_count", "expected_rows",
+        F.coalesce(F.col("row_count") == F.col("expected_rows"), F.lit(False)).alias("matches"))
+
+
+def row_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Count the extracts, land them, and compare what landed with the counts.
+
+    The counts are stored apart from the landed set, and so is the report. A
+    table that differs fails the run once the report is stored.
+    """
+    store = _store(spark, root)
+    sources = {name: read_raw(spark, data_dir, name) for name in RAW_TABLES}
+    counted = _union([frame.agg(F.count(F.lit(1)).alias("expected_rows")).select(F.lit(name).alias("table_name"), "expected_rows")
+                      for name, frame in sources.items()])
+    store.write_set("expected-rows", {"tables": counted})
+    raw_landing(spark, data_dir, root)
+    store.write_set("row-counts", {"tables": compare_row_counts(store.read_set("landed"), store.read("expected-rows", "tables"))})
+    report = store.read("row-counts", "tables")
+    differing = [row["table_name"] for row in report.where("NOT matches").orderBy("table_name").collect()]
+    if differing:
+        raise RowsDiffer(", ".join(differing))
+    return report
+
+
 # warehouse build ------------------------------------------------------------------
 def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the six core tables, then the seven marts computed from the stored core.

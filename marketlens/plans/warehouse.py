@@ -20,7 +20,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import inference, marts, rollups, staging, star
+from marketlens.operators import geography, inference, marts, rollups, staging, star
 from marketlens.sources.raw import RAW_TABLES, RawTables
 
 
@@ -100,6 +100,16 @@ class Warehouse:
     def zip_centroids(self) -> DataFrame:
         return rollups.zip_centroids(self.stg_geolocation)
 
+    @cached_property
+    def zip_positions(self) -> DataFrame:
+        return geography.zip_positions(self.stg_customers, self.stg_sellers, self.zip_centroids)
+
+    @cached_property
+    def home_zips(self) -> DataFrame:
+        """Each order's customer zip."""
+        return self.stg_orders.select("order_id", "customer_id").join(
+            self.stg_customers.select("customer_id", "zip_prefix"), "customer_id").select("order_id", "zip_prefix")
+
     # star schema -----------------------------------------------------------
     @cached_property
     def dim_date(self) -> DataFrame:

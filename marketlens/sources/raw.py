@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -88,6 +89,19 @@ def schema_problems(name: str, schema: T.StructType) -> list[str]:
     return problems
 
 
+def schema_report(spark: SparkSession, found: Mapping[str, T.StructType]) -> DataFrame:
+    """Every table's columns beside the declared ones, one row per position that either side has."""
+    rows = []
+    for name, declared in RAW_COLUMNS.items():
+        fields = [(f.name, f.dataType.simpleString()) for f in found.get(name, ())]
+        for place in range(max(len(declared), len(fields))):
+            expected = declared[place] if place < len(declared) else None
+            own, kind = fields[place] if place < len(fields) else (None, None)
+            rows.append((name, place + 1, expected, own, kind, expected == own and kind == "string"))
+    return spark.createDataFrame(rows, "table_name string, position int, expected_column string, found_column string, "
+                                       "found_type string, matches boolean")
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, *, check: bool = True) -> DataFrame:
     """Read one raw extract from ``data_dir`` with its declared text schema.
 

@@ -42,14 +42,21 @@ def alike(got, wanted) -> bool:
     return got == wanted
 
 
+def place(row: tuple) -> tuple:
+    """Order rows by what is no measured number, then by the numbers."""
+    numbers = [isinstance(v, float | Decimal) for v in row]
+    return (repr([v for v, n in zip(row, numbers, strict=True) if not n and v is not None]),
+            [round(float(v), 6) for v, n in zip(row, numbers, strict=True) if n])
+
+
 @pytest.mark.parametrize("reference", REFERENCES, ids=lambda path: path.stem)
 def test_values(spark, small_dir, built, reference):
     if not built.execute("FROM duckdb_views() WHERE view_name = ?", [reference.stem]).fetchall():
         built.register(reference.stem, getattr(jobs, reference.stem)(spark, small_dir).toArrow())
     wanted = built.sql(reference.read_text())
-    columns, key = wanted.columns, ", ".join(wanted.columns[:2])
-    want = sorted(wanted.fetchall(), key=lambda r: repr(r[:2]))
-    got = sorted(built.sql(f"SELECT {', '.join(columns)} FROM {reference.stem}").fetchall(), key=lambda r: repr(r[:2]))
-    assert len(got) == len(want) > 0, key
+    columns = wanted.columns
+    want = sorted(wanted.fetchall(), key=place)
+    got = sorted(built.sql(f"SELECT {', '.join(columns)} FROM {reference.stem}").fetchall(), key=place)
+    assert len(got) == len(want) > 0
     for a, b in zip(got, want, strict=True):
         assert all(map(alike, a, b)), dict(zip(columns, zip(a, b, strict=True), strict=True))

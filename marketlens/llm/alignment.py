@@ -116,40 +116,45 @@ NO_GROUPS = Groups(0, "", np.zeros(0, np.int64))
 
 @cache
 def _numerals(count: int) -> np.ndarray:
-    """The numbers below ``count`` as rows of ASCII digits, filled up with zero bytes."""
-    width = len(str(count))
+    """The numbers below ``count`` as rows of ASCII digits, filled up with at least one zero byte."""
+    width = len(str(count)) + 1
     return np.arange(count).astype(f"S{width}").view(np.uint8).reshape(count, width)
 
 
 def _written(ids: np.ndarray, marks: np.ndarray) -> str:
     """Each id in decimal, followed by its mark."""
-    digits = _numerals(1 << int(ids.max()).bit_length())[ids]
-    signs = np.concatenate([digits, marks[:, None]], axis=1).ravel()
+    signs = _numerals(1 << int(ids.max()).bit_length())[ids]
+    signs[:, -1] = marks
     return signs[signs != 0].tobytes().decode("ascii")
 
 
 def closed(tokens: Tokens) -> tuple[Groups, Tokens]:
     """The groups of tokens that start at a common end, and the tokens after the last group."""
-    ends = tokens.common_ends()
-    if not len(ends):
+    at = np.searchsorted(tokens.b_end, tokens.a_end)  # the token of B under the end of each token of A
+    common = np.zeros(len(at), bool)
+    over = at < len(tokens.b_end)
+    common[over] = tokens.b_end[at[over]] == tokens.a_end[over]
+    a_last = np.flatnonzero(common)
+    if not len(a_last):
         return NO_GROUPS, tokens
-    (a, a_end, b, b_end), rest = tokens.split(ends[-1])
+    b_last = at[a_last]
+    n_a, n_b = int(a_last[-1]) + 1, int(b_last[-1]) + 1
+    a, b, last, common = tokens.a[:n_a], tokens.b[:n_b], at[:n_a], common[:n_a]
+    rest = Tokens(tokens.a[n_a:], tokens.a_end[n_a:], tokens.b[n_b:], tokens.b_end[n_b:])
     # Token i of A lies over tokens first[i] to last[i] of B.
-    first = np.concatenate(([0], np.searchsorted(b_end, a_end[:-1], side="right")))
-    last = np.searchsorted(b_end, a_end)
+    first = np.concatenate(([0], (last + common)[:-1]))
     count = last - first + 1
-    over = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-    links = np.repeat(a, count) << 32 | b[over]
-
-    a_last, b_last = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
-    ids = np.empty(len(a) + len(b), np.int64)
-    a_group, b_group = np.searchsorted(ends, a_end), np.searchsorted(ends, b_end)
-    a_place = np.arange(len(a)) + np.concatenate(([0], b_last + 1))[a_group]
-    b_place = np.arange(len(b)) + a_last[b_group] + 1
+    links = np.repeat(a, count) << 32 | b[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
+
+    b_common = np.zeros(n_b, bool)
+    b_common[b_last] = True
+    a_place = np.arange(n_a) + np.concatenate(([0], b_last + 1))[np.cumsum(common) - common]
+    b_place = np.arange(n_b) + a_last[np.cumsum(b_common) - b_common] + 1
+    ids = np.empty(n_a + n_b, np.int64)
     ids[a_place], ids[b_place] = a, b
     marks = np.full(len(ids), ord(","), np.uint8)
     marks[a_place[a_last]], marks[b_place[b_last]] = ord("|"), ord(";")
-    return Groups(len(ends), _written(ids, marks)[:-1], links), rest
+    return Groups(len(a_last), _written(ids, marks)[:-1], links), rest
 
 
 def fragment(tokens: Tokens) -> Fragment:
@@ -182,19 +187,21 @@ class Tokenizers:
     def __init__(self, ranks: bytes, model: bytes):
         self._a, self._b = ByteTokenizer(ranks), sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [(self._b.id_to_piece(i), self._b.is_byte(i)) for i in range(self._b.get_piece_size())]
-        self._a_bytes = np.array(self._a.token_bytes, object)
         self._b_bytes = np.array([bytes([int(p[3:5], 16)]) if is_byte else p.replace("▁", " ").encode()
                                   for p, is_byte in pieces], object)
-        self._a_size, self._b_size = (np.array([len(t) for t in table]) for table in (self._a_bytes, self._b_bytes))
+        self._a_size, self._b_size = (np.array([len(t) for t in table]) for table in (self._a.token_bytes, self._b_bytes))
 
     def tokens(self, a_text: str, a_offset: int, b_text: str, b_offset: int) -> Tokens | None:
-        """Tokens of a range, or None if either tokenizer doesn't give its text back. A text for B starts with a space."""
+        """Tokens of a range, or None if either tokenizer doesn't give its text back. A text for B starts with a space.
+
+        Byte-level BPE only cuts its text, so its length tells; a piece model may also change what it cuts.
+        """
         a = self._a.encode(a_text).astype(np.int64)
         b = np.array(self._b.encode(b_text[1:]) if b_text else (), np.int64)
-        for text, ids, table in ((a_text, a, self._a_bytes), (b_text, b, self._b_bytes)):
-            if b"".join(table[ids].tolist()) != text.encode():
-                return None
-        return Tokens(a, a_offset + np.cumsum(self._a_size[a]), b, b_offset + np.cumsum(self._b_size[b]))
+        a_end, b_end = np.cumsum(self._a_size[a]), np.cumsum(self._b_size[b])
+        if (a_end[-1] if len(a) else 0) != len(a_text.encode()) or b"".join(self._b_bytes[b].tolist()) != b_text.encode():
+            return None
+        return Tokens(a, a_offset + a_end, b, b_offset + b_end)
 
 
 @cache

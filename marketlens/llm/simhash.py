@@ -28,6 +28,7 @@ BITS = 64
 HASH_SEED = 42
 _BLOCK = 1 << 16  # shingles whose bits are counted at once
 _PAIRS = 1 << 22  # pairs compared at once
+_RUN = 1 << 12  # longest run whose rows are all compared with each other
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -59,6 +60,7 @@ def _with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int
 
 def _links_in(key: np.ndarray, prints: np.ndarray, ids: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all rows connected within these runs: (id, smallest connected id), not every pair."""
+    key, prints, ids = _split(key, prints, ids, max_bits)
     nodes, node = np.unique(ids, return_inverse=True)
     root = np.arange(len(nodes))
     at, gap, found, pending = np.arange(len(key) - 1), 1, [], 0
@@ -77,6 +79,31 @@ def _links_in(key: np.ndarray, prints: np.ndarray, ids: np.ndarray, max_bits: in
     return nodes[tied], nodes[root[tied]]
 
 
+def _split(key: np.ndarray, prints: np.ndarray, ids: np.ndarray, max_bits: int) -> tuple[np.ndarray, ...]:
+    """The same rows with each long run replaced by shorter ones in which all its linked rows still meet.
+
+    The bits in which a run's fingerprints differ at all are dealt into one part
+    more than two linked ones may differ in, so these are equal in some part.
+    """
+    edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True]))) if len(key) else np.zeros(1, int)
+    long = np.diff(edges) > _RUN
+    if not long.any():
+        return key, prints, ids
+    rows, keys = [np.flatnonzero(~np.repeat(long, np.diff(edges)))], []
+    keys.append(np.cumsum(np.concatenate(([0], key[rows[0]][1:] != key[rows[0]][:-1]))) if len(rows[0]) else rows[0])
+    for start, end in zip(edges[:-1][long], edges[1:][long], strict=True):
+        bits = prints[start:end].view(np.uint64)
+        varying = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(bits ^ bits[0]).reshape(1).view(np.uint8), bitorder="little"))
+        for part in np.array_split(varying, max_bits + 1):
+            value = bits & np.bitwise_or.reduce(np.uint64(1) << part.astype(np.uint64), initial=np.uint64(0))
+            order = np.argsort(value, kind="stable")
+            new = np.concatenate(([1], value[order][1:] != value[order][:-1]))
+            keys.append((keys[-1][-1] if len(keys[-1]) else 0) + np.cumsum(new))
+            rows.append(start + order)
+    picked = np.concatenate(rows)
+    return np.concatenate(keys), prints[picked], ids[picked]
+
+
 def _merged(root: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     both = [np.arange(len(root)), *(a for a, _ in found)], [root, *(b for _, b in found)]
     return local_roots(len(root), np.concatenate(both[0]), np.concatenate(both[1]))

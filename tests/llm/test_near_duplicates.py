@@ -123,3 +123,16 @@ def test_digest_of_an_untouched_text(spark):
     docs = spark.createDataFrame([(1, "kept as it is")], "doc_id long, text string")
     kept = bytes(substrings.without_repeats(docs, Scratch(spark, "t")).first()["kept"])
     assert hashlib.sha256(kept).digest() == hashlib.sha256(b"kept as it is").digest()
+
+
+@pytest.mark.parametrize("longest", [4, 1 << 12])
+def test_long_runs_lose_no_link(monkeypatch, longest):
+    monkeypatch.setattr(simhash, "_RUN", longest)
+    draw = np.random.default_rng(longest)
+    prints = np.unique(np.concatenate([draw.integers(0, 1 << 20, 300), draw.integers(0, 1 << 9, 60)]).astype(np.int64) | (5 << 40))
+    key = np.sort(draw.integers(0, 3, len(prints)))
+    ids = draw.permutation(len(prints))
+    near = (np.bitwise_count((prints[:, None] ^ prints[None, :]).view(np.uint64)) <= 3) & (key[:, None] == key[None, :])
+    wanted = local_roots(len(ids), *(ids[side] for side in np.nonzero(near)))
+    got = local_roots(len(ids), *simhash._links_in(key, prints, ids, 3))
+    assert got.tolist() == wanted.tolist() and len(set(wanted)) > 20

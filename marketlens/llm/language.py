@@ -126,7 +126,7 @@ def train(docs: DataFrame, *, sample: int = 4_000, seed: int = 42) -> LanguageMo
     usable = docs.where((fold(F.col("doc_id")) != 0) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("doc_id", F.xxhash64(F.lit(seed), "doc_id").alias("draw")).orderBy("draw").limit(sample)
     rows = usable.join(F.broadcast(drawn), "doc_id").withColumn("found", described("text")).select(
-        "doc_id", "draw", "lang", "found.*").toPandas()
+        "doc_id", "draw", "lang", "found.*").toArrow().to_pandas()
     if rows.empty:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32), np.zeros(0, np.float32), 1.0, 0.0)
     rows = rows.sort_values(["draw", "doc_id", "lang"])

@@ -83,3 +83,14 @@ def test_repetition_matches_brute_force(spark):
     assert rows.where("kept and base_failed").count() == 0 and rows.count() == len(texts)
     assert rows.where(F.col("text").isNull() & F.col("base_failed")).count() == 1
     assert repetition.with_repetition(docs.limit(0)).count() == 0
+
+
+def test_language_training_does_not_depend_on_how_frames_are_collected(spark):
+    rows = [(i, "de" if i % 2 else "en", "der Hund und die Katze" if i % 2 else "the dog and the cat") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = []
+    for arrow in ("true", "false"):
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
+        found.append(language.train(docs))
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    assert found[0].languages == found[1].languages == ["de", "en"] and (found[0].table == found[1].table).all()

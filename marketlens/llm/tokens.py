@@ -43,4 +43,6 @@ class ByteTokenizer:
         return np.concatenate([*parts, rest]) if parts else rest
 
     def _split(self, text: str) -> np.ndarray:
+        if self.special is None:
+            return np.array(self._texts.encode_ordinary(text), np.uint32)  # doesn't look for special tokens
         return self._texts.encode_to_numpy(text, allowed_special="all", disallowed_special=())

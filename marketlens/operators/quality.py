@@ -3,7 +3,7 @@
 Checks are plain DataFrames (anti joins, grouped counts, filters) over the
 staged tables and marts. :func:`grade` turns a failure count into pass, warn
 or error with the warehouse's severity rules; storing failing rows and
-running the whole suite lives in :mod:`marketlens.plans.checks`.
+running the whole suite lives in :mod:`marketlens.plans.publish`.
 """
 
 from __future__ import annotations

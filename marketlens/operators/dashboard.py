@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (
@@ -20,7 +20,8 @@ from marketlens.functions.columns import (
     seconds_between,
     sum_where,
 )
-from marketlens.operators.ranking import exact_quantiles
+from marketlens.operators.ranking import exact_quantiles, with_row_index
+from marketlens.sources.store import stored_once
 
 ALL = "ALL"
 SECONDS_PER_DAY = 86400
@@ -86,16 +87,19 @@ def seller_detail_monthly(items: DataFrame, facts: DataFrame, products: DataFram
         F.count(F.lit(1)).alias("orders"), F.sum("price").cast("decimal(20,2)").alias("gmv"),
         count_where(F.col("is_late")).alias("late"), F.count("is_late").alias("dated"),
         F.sum("review_score").alias("scores"), F.count("review_score").alias("reviews"))
-    month = Window.partitionBy("month_start")
-
-    def market(top: str, bottom: str) -> Column:
-        return plain_ratio(F.sum(top).over(month), F.sum(bottom).over(month))
-
-    return months.join(leading, keys).select(
-        *keys, "orders", "gmv", F.dense_rank().over(month.orderBy(F.desc("gmv"))).alias("gmv_rank"),
+    months = stored_once(months.join(leading, keys), "seller_months")
+    # A month's amounts are numbered by range, so that no task has to sort all of its sellers.
+    amounts = with_row_index(months.select(F.col("month_start").alias("month"), F.col("gmv").alias("amount")).distinct(),
+                             [F.col("month").asc(), F.col("amount").desc()], out="place")
+    market = months.groupBy("month_start").agg(
+        plain_ratio(F.sum("late"), F.sum("dated")).alias("marketplace_late_rate"),
+        plain_ratio(F.sum("scores"), F.sum("reviews")).alias("marketplace_avg_review")).join(
+        amounts.groupBy(F.col("month").alias("month_start")).agg(F.min("place").alias("first")), "month_start")
+    same = (F.col("month_start") == F.col("month")) & F.col("gmv").eqNullSafe(F.col("amount"))
+    return months.join(amounts, same).join(F.broadcast(market), "month_start").select(  # one row a month
+        *keys, "orders", "gmv", (F.col("place") - F.col("first") + 1).cast("int").alias("gmv_rank"),
         plain_ratio("late", "dated").alias("late_rate"), plain_ratio("scores", "reviews").alias("avg_review"),
-        market("late", "dated").alias("marketplace_late_rate"),
-        market("scores", "reviews").alias("marketplace_avg_review"), "top_category")
+        "marketplace_late_rate", "marketplace_avg_review", "top_category")
 
 
 def delivery_stage_times(facts: DataFrame, items: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ from marketlens.functions.columns import (
     rounded_ratio,
     sum_where,
 )
-from marketlens.operators.ranking import exact_quantiles, with_ntile, with_rank
+from marketlens.operators.ranking import exact_quantiles, with_rank
+from marketlens.operators.selection import with_ntile
+from marketlens.sources.store import stored_once
 
 # Trend window used by the monthly KPIs and the cohort flag (month starts, inclusive).
 TREND_START = dt.date(2017, 1, 1)
@@ -254,8 +256,8 @@ def rfm_segments(facts: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores and a named segment per delivered customer.
 
     Recency counts from the day after the latest delivered purchase in the
-    data. Quintiles are exact ``ntile(5)`` over all customers, computed with
-    range partitioning rather than a single-partition window.
+    data. Quintiles are exact ``ntile(5)`` over all customers, who are stored
+    once and never sorted as a whole.
     """
     delivered = facts.filter(F.col("is_delivered"))
     per_person = delivered.groupBy("customer_key").agg(
@@ -267,12 +269,9 @@ def rfm_segments(facts: DataFrame) -> DataFrame:
     scored = attach_scalars(per_person, as_of).withColumn(
         "recency_days", F.datediff("_as_of", "last_order_date")
     ).drop("_as_of")
-    scored = with_ntile(
-        scored, 5, [F.col("recency_days").desc_nulls_last(), F.col("customer_key").asc()], "r_score"
-    )
-    scored = with_ntile(
-        scored, 5, [F.col("monetary").asc_nulls_first(), F.col("customer_key").asc()], "m_score"
-    )
+    scored = stored_once(scored, "people")
+    scored = with_ntile(scored, 5, [-F.col("recency_days"), F.col("customer_key")], "r_score")
+    scored = with_ntile(scored, 5, [F.col("monetary"), F.col("customer_key")], "m_score")
     f_flag = F.col("frequency") >= 2
     r, m = F.col("r_score"), F.col("m_score")
     segment = (
@@ -357,12 +356,6 @@ def seller_scorecard(items: DataFrame, facts: DataFrame, sellers: DataFrame,
     """
     so = seller_orders(items, facts)
     one_star = F.col("review_score") == 1
-    market = so.agg(
-        count_where(F.col("is_late")).alias("_m_late"),
-        F.count("is_late").alias("_m_dated"),
-        count_where(one_star).alias("_m_one"),
-        F.count("review_score").alias("_m_reviewed"),
-    )
     per_seller = so.groupBy("seller_key").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("gmv").cast("decimal(20,2)").alias("gmv"),
@@ -374,14 +367,20 @@ def seller_scorecard(items: DataFrame, facts: DataFrame, sellers: DataFrame,
         F.sum("delivery_days").alias("_days_sum"),
         F.count("delivery_days").alias("_days_n"),
     )
+    per_seller = stored_once(per_seller, "sellers")
+    market = per_seller.agg(
+        F.coalesce(F.sum("late_orders"), F.lit(0)).alias("_m_late"),
+        F.coalesce(F.sum("orders_with_delivery_date"), F.lit(0)).alias("_m_dated"),
+        F.coalesce(F.sum("_one_star"), F.lit(0)).alias("_m_one"),
+        F.coalesce(F.sum("_reviewed"), F.lit(0)).alias("_m_reviewed"),
+    )
     listed = per_seller.filter(F.col("orders") >= min_orders).withColumn(
         "_late_rate", F.try_divide(F.col("late_orders").cast("double"),
                                    F.col("orders_with_delivery_date").cast("double"))
     )
     listed = with_rank(listed, "gmv", ascending=True, out="_gmv_rank", total="_listed")
-    listed = with_ntile(
-        listed, 10, [F.col("_late_rate").asc_nulls_last(), F.col("seller_key").asc()], "late_decile"
-    )
+    unknown_last = [F.col("_late_rate").isNull(), F.col("_late_rate"), F.col("seller_key")]
+    listed = with_ntile(listed, 10, unknown_last, "late_decile")
     median = exact_quantiles(listed, "_late_rate", [0.5], names=["_median"])
     scored = attach_scalars(attach_scalars(listed, market), median)
     n_listed = F.col("_listed")

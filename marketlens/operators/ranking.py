@@ -1,4 +1,4 @@
-"""Exact global ranks, tiles and order statistics without a one-partition window.
+"""Exact global ranks and order statistics without a one-partition window.
 
 A window with no ``partitionBy`` moves every row into one task. Instead the
 rows are range-partitioned on the sort key (Spark samples the boundaries),
@@ -74,22 +74,6 @@ def with_row_index(df: DataFrame, order: Sequence[Column], out: str = "_row",
     return joined.drop("_mid", "_pid", "_local", "_offset", "_total")
 
 
-def with_ntile(df: DataFrame, k: int, order: Sequence[Column], out: str) -> DataFrame:
-    """``ntile(k)`` over the whole frame in a total order, computed distributedly.
-
-    Like the SQL function, n rows split into k tiles whose sizes differ by at
-    most one, the first ``n mod k`` tiles taking the extra row.
-    """
-    idx = with_row_index(df, order, out="_r", total="_n")
-    q = F.floor(F.col("_n") / k)
-    extra = F.col("_n") % k
-    big = extra * (q + 1)
-    tile = F.when(
-        F.col("_r") < big, F.floor(F.col("_r") / (q + 1)) + 1
-    ).otherwise(F.floor((F.col("_r") - big) / F.greatest(q, F.lit(1))) + extra + 1)
-    return idx.withColumn(out, tile.cast("int")).drop("_r", "_n")
-
-
 def with_rank(df: DataFrame, value: str, ascending: bool = True, out: str = "rank",
               total: str | None = None) -> DataFrame:
     """SQL ``rank()`` over one column for the whole frame (ties share the lowest rank)."""

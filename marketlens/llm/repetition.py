@@ -1,9 +1,10 @@
 """Quality rules on repetition inside a text, found with a suffix array over its words.
 
-The suffixes of a text's words are sorted; suffixes next to each other share
-the longest prefixes, and each interval of equal common prefixes is a maximal
-repeated passage. The rules limit how much of a text such passages cover and
-how long the longest is, beside simple counts.
+The suffixes of a text's words are sorted. An interval of suffixes that share
+more words with each other than with those around it is a passage that can't
+be continued to the right in all its copies; if different words precede the
+copies, it is a maximal repeat. The rules limit how much of a text the union
+of such passages covers and how long the longest is, beside simple counts.
 """
 
 from __future__ import annotations
@@ -27,12 +28,12 @@ class Limits(NamedTuple):
     least_words: int = 20
     repeated_percent: int = 30  # words in repeated windows
     covered: float = 0.3  # share of characters in repeated passages
-    longest: float = 0.2  # share of characters in the longest repeated passage
+    longest: float = 0.1  # share of characters in one copy of the longest repeat; two copies stay below ``covered``
     longest_words: int = 50  # shorter repeats never count as long
 
 
-def longest_repeats(words: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """For each word, the length of the longest passage from there that also starts elsewhere in its text.
+def sorted_suffixes(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of all texts, and how many words each suffix shares with the next one in it.
 
     Suffixes are ranked by prefixes of 1, 2, 4, ... words; a suffix whose
     prefix is unique keeps its place, so later rounds sort only the repeated
@@ -41,7 +42,7 @@ def longest_repeats(words: np.ndarray, text: np.ndarray) -> np.ndarray:
     """
     n = len(words)
     if not n:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     ranks = [np.unique(text * (int(words.max()) + 1) + words, return_inverse=True)[1] + 1]
     order, width = np.argsort(ranks[0], kind="stable"), 1
     sorted_ranks = ranks[0][order]
@@ -77,9 +78,71 @@ def longest_repeats(words: np.ndarray, text: np.ndarray) -> np.ndarray:
         common[both] += step
         a[both] += step
         b[both] += step
-    longest = np.zeros(n, np.int64)
-    np.maximum.at(longest, order[1:], common)
-    np.maximum.at(longest, order[:-1], common)
+    return order, common
+
+
+class Intervals(NamedTuple):
+    """Nested intervals of the suffix array whose suffixes share their first ``length`` words."""
+
+    first: np.ndarray
+    last: np.ndarray
+    length: np.ndarray
+    parent: np.ndarray  # the next larger interval, -1 for none
+    own: np.ndarray  # for each pair of neighbouring suffixes, the smallest interval with both, -1 for none
+
+
+def prefix_intervals(common: np.ndarray, least: int) -> Intervals:
+    """All intervals of suffixes that share at least ``least`` words, in one pass over the repeated part."""
+    first, last, length, parent, around = [], [], [], [], []
+    places = np.flatnonzero(common >= least)
+    own, previous = np.full(len(common), -1), -1
+    found = []
+    for place, shared in zip(places.tolist(), common[places].tolist(), strict=True):
+        if place != previous + 1:
+            for number in around:
+                last[number] = previous + 1
+            around.clear()
+        begin, inner = place, -1
+        while around and length[around[-1]] > shared:
+            inner = around.pop()
+            begin, last[inner] = first[inner], place
+        if not around or length[around[-1]] < shared:
+            if inner >= 0:
+                parent[inner] = len(first)
+            parent.append(around[-1] if around else -1)
+            around.append(len(first))
+            first.append(begin)
+            last.append(-1)
+            length.append(shared)
+        found.append(around[-1])
+        previous = place
+    for number in around:
+        last[number] = previous + 1
+    own[places] = found
+    return Intervals(*(np.array(v, np.int64) for v in (first, last, length, parent)), own)
+
+
+def longest_repeats(words: np.ndarray, text: np.ndarray, least: int = WINDOW) -> np.ndarray:
+    """For each word, the length of the longest maximal repeat of its text that has a copy starting there.
+
+    Repeats of fewer than ``least`` words don't count. Other repeated passages lie inside maximal ones.
+    """
+    longest = np.zeros(len(words), np.int64)
+    order, common = sorted_suffixes(words, text)
+    found = prefix_intervals(common, least)
+    if not len(found.first):
+        return longest
+    inside = (order > 0) & (text[order] == text[order - 1])
+    before = np.where(inside, words[order - 1], -1 - order)  # nothing precedes a text, which equals no word
+    changes = np.concatenate(([0], (before[1:] != before[:-1]).cumsum()))
+    # A last entry stands for no interval; intervals that aren't maximal point to the next larger one that is.
+    maximal = np.append(changes[found.last] > changes[found.first], True)
+    length = np.append(found.length, 0)
+    nearest = np.where(maximal, np.arange(len(maximal)), np.append(found.parent, -1))
+    while not maximal[nearest].all():
+        nearest = nearest[nearest]
+    left, right = np.append(-1, found.own), np.append(found.own, -1)
+    longest[order] = length[nearest[np.where(length[left] > length[right], left, right)]]
     return longest
 
 

@@ -85,6 +85,32 @@ def test_repetition_matches_brute_force(spark):
     assert repetition.with_repetition(docs.limit(0)).count() == 0
 
 
+def test_prefix_intervals_match_a_plain_search():
+    draw = np.random.default_rng(2)
+    for _ in range(200):
+        common = draw.integers(0, 6, draw.integers(0, 25))
+        wanted = {(i, j + 1, int(common[i:j + 1].min())) for i in range(len(common)) for j in range(i, len(common))
+                  if common[i:j + 1].min() >= 2 and (i == 0 or common[i - 1] < common[i:j + 1].min())
+                  and (j + 1 == len(common) or common[j + 1] < common[i:j + 1].min())}
+        found = repetition.prefix_intervals(common, 2)
+        got = list(zip(found.first.tolist(), found.last.tolist(), found.length.tolist(), strict=True))
+        assert len(got) == len(wanted) and set(got) == wanted
+        for (first, last, length), parent in zip(got, found.parent.tolist(), strict=True):
+            around = [w for w in wanted if w[0] <= first and w[1] >= last and w[2] < length]
+            assert (got[parent] if parent >= 0 else None) == max(around, key=lambda w: w[2], default=None)
+
+
+def test_one_long_repeat_decides_where_the_counts_do_not(spark):
+    unlike = [f"w{i}" for i in range(1000)]
+    passage = unlike[:140]
+    texts = [" ".join(unlike), " ".join([*unlike[:860], *passage]), " ".join([*unlike[:960], *unlike[:40]])]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = repetition.with_repetition(docs).orderBy("doc_id").collect()
+    assert [r["base_failed"] for r in rows] == [False] * 3
+    assert [r["longest_repeat_words"] for r in rows] == [0, 140, 40]
+    assert [r["kept"] for r in rows] == [True, False, True]
+
+
 def test_language_training_does_not_depend_on_how_frames_are_collected(spark):
     rows = [(i, "de" if i % 2 else "en", "der Hund und die Katze" if i % 2 else "the dog and the cat") for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")

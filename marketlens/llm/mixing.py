@@ -20,25 +20,37 @@ from marketlens.llm.storage import Scratch
 WORD = r"[^\x20\x09-\x0D]+"
 _RANKED = 20_000  # documents of one source and length that one task orders
 _KNAPSACK = 1 << 15  # words that the knapsack composes at least, if the budget has them
+_RESERVES = (0, _KNAPSACK, 8 * _KNAPSACK)  # words kept back from the proportional part, more if fewer leave a gap
 
 
 def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their lengths add up to ``budget``.
 
-    Returns the best sum not above the budget that the knapsack finds; it is
-    exact whenever the last, small remainder can be composed at all.
+    The sum never exceeds the budget. Up to the largest reserve it is the best
+    that any choice gives; above that, the knapsack composes the last words
+    from what the proportional part leaves of each length.
     """
-    chosen = np.zeros(len(lengths), np.int64)
+    best = np.zeros(len(lengths), np.int64)
     total = int(lengths @ counts)
     if budget <= 0 or total == 0:
-        return chosen
+        return best
     if budget >= total:
         return counts.astype(np.int64)
-    share = counts * (budget / total)
+    for reserve in _RESERVES:
+        chosen = _filled(lengths, counts, budget, reserve)
+        best = max(best, chosen, key=lambda c: int(lengths @ c))
+        if int(lengths @ best) == budget or reserve >= budget:
+            break
+    return best
+
+
+def _filled(lengths: np.ndarray, counts: np.ndarray, budget: int, reserve: int) -> np.ndarray:
+    """An equal part of the documents of every length, and the best knapsack for what that leaves of the budget."""
+    share = counts * (max(0, budget - reserve) / int(lengths @ counts))
     chosen = np.minimum(np.floor(share).astype(np.int64), counts)
     left = budget - int(lengths @ chosen)
     for i in np.argsort(chosen - share, kind="stable"):  # one more where rounding took most
-        if 0 < lengths[i] <= left - _KNAPSACK and chosen[i] < counts[i]:
+        if 0 < lengths[i] <= left - max(reserve, _KNAPSACK) and chosen[i] < counts[i]:
             chosen[i] += 1
             left -= int(lengths[i])
     reached = np.zeros(left + 1, bool)

@@ -27,8 +27,13 @@ def test_budget_is_filled_as_well_as_all_subsets_allow(counts, part):
     chosen = mixing.fill_budget(lengths, n, budget)
     assert ((0 <= chosen) & (chosen <= n)).all()
     total = int(lengths @ chosen)
-    assert total <= budget and budget - total <= max(lengths)
-    assert total in reachable
+    assert total == max(r for r in reachable if r <= budget)
+
+
+def test_a_gap_after_the_proportional_part_is_closed():
+    assert mixing.fill_budget(np.array([2, 5]), np.array([2, 2]), 10).tolist() == [0, 2]
+    lengths, counts = np.array([1000, 1001]), np.array([3000, 40])
+    assert lengths @ mixing.fill_budget(lengths, counts, 1_000_037) == 1_000_037  # needs 37 of the rare length
 
 
 def test_mix_meets_targets_and_caps(spark):

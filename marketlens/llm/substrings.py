@@ -34,7 +34,7 @@ _GRAM = 24
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 19  # bytes of text keyed at once
 _FLUSH = 1 << 24  # bytes of text after which a task hands on what it has gathered
-_BUCKET = 1 << 23  # bytes of input text per group of keys
+BUCKET = 1 << 23  # bytes of input text per group of keys
 _HELD = 1 << 21  # keys or ranges that a task gathers before it hands them on
 _SORTED = 1 << 20  # bytes of distinct stretches in one suffix array
 
@@ -119,11 +119,11 @@ def _packed(groups: Iterator[tuple[int, dict[str, np.ndarray]]], names: list[str
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], [key, *names])
 
 
-def _schema(names: list[str], key: str) -> str:
+def packed_schema(names: list[str], key: str) -> str:
     return ", ".join([f"{key} long", *(f"{n} binary" for n in names)])
 
 
-def _groups(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Iterator[dict[str, np.ndarray]]:
+def sorted_groups(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Iterator[dict[str, np.ndarray]]:
     """The joined arrays of each value of the first column, by which the rows are sorted."""
     for table in complete_runs(batches, 1):
         key = table.column(0).to_numpy()
@@ -133,7 +133,7 @@ def _groups(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Iterat
             yield {n: np.frombuffer(b"".join(part.column(n).to_pylist()), kind) for n, kind in kinds.items()}
 
 
-class _ByRow:
+class ByRow:
     """Gathers values over the groups of a task, to hand them on by groups of documents."""
 
     def __init__(self, names: list[str], buckets: int):
@@ -152,21 +152,21 @@ class _ByRow:
             yield _packed(_split(values, _bucket(values["row"].view(np.uint64), self.buckets)), self.names, "bucket")
 
 
-def _per_row(frame: DataFrame, kinds: dict[str, type]) -> DataFrame:
-    """One row per document from what :class:`_ByRow` handed on."""
+def per_row(frame: DataFrame, kinds: dict[str, type]) -> DataFrame:
+    """One row per document from what :class:`ByRow` handed on."""
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, {"row": np.int64} | kinds):
+        for group in sorted_groups(batches, {"row": np.int64} | kinds):
             row = group.pop("row")
             yield _packed(_split(group, row), [*kinds], "row")
 
-    return _gathered(frame).mapInArrow(joined, _schema([*kinds], "row"))
+    return _gathered(frame).mapInArrow(joined, packed_schema([*kinds], "row"))
 
 
 def _gathered(frame: DataFrame) -> DataFrame:
     return frame.repartition("bucket").sortWithinPartitions("bucket")
 
 
-def _shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
+def shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
     """``(row, keys)``: the keys of each document that another one has too."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -187,8 +187,8 @@ def _shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
         return _packed(_split({"key": key, "row": row}, _bucket(key, buckets)), ["key", "row"], "bucket")
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = _ByRow(["keys"], buckets)
-        for group in _groups(batches, {"key": np.uint64, "row": np.int64}):
+        out = ByRow(["keys"], buckets)
+        for group in sorted_groups(batches, {"key": np.uint64, "row": np.int64}):
             turn = np.argsort(group["key"])
             key, row = group["key"][turn], group["row"][turn]
             first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
@@ -197,29 +197,29 @@ def _shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
             yield from out.add(row[kept], key[kept])
         yield from out.rest()
 
-    keys = rows.select("row", "text").mapInArrow(keyed, _schema(["key", "row"], "bucket"))
-    found = _gathered(keys).mapInArrow(shared, _schema(["row", "keys"], "bucket"))
-    return _per_row(found, {"keys": np.uint64})
+    keys = rows.select("row", "text").mapInArrow(keyed, packed_schema(["key", "row"], "bucket"))
+    found = _gathered(keys).mapInArrow(shared, packed_schema(["row", "keys"], "bucket"))
+    return per_row(found, {"keys": np.uint64})
 
 
 # What is sent of a stretch beside its text; a text has under 2**31 bytes. Half a key is enough inside a bucket.
-_STRETCH = {"key": np.uint32, "doc": np.int64, "row": np.int64, "start": np.uint32, "strings": np.uint32}
+STRETCH = {"key": np.uint32, "doc": np.int64, "row": np.int64, "start": np.uint32, "strings": np.uint32}
 
 
-def _gather_stretches(rows: DataFrame, buckets: int) -> DataFrame:
+def gather_stretches(rows: DataFrame, buckets: int) -> DataFrame:
     """The stretches of each document whose keys are shared, grouped by key."""
-    names = [*_STRETCH, "bytes"]
+    names = [*STRETCH, "bytes"]
 
     def flushed(held: list[tuple]) -> pa.RecordBatch:
-        values = dict(zip(_STRETCH, map(np.concatenate, zip(*(h[:-1] for h in held), strict=True)), strict=True))
+        values = dict(zip(STRETCH, map(np.concatenate, zip(*(h[:-1] for h in held), strict=True)), strict=True))
         text = np.concatenate([h[-1] for h in held])
         sizes = values["strings"] + LENGTH - 1
         begins = sizes.cumsum() - sizes
 
         def with_text() -> Iterator[tuple[int, dict[str, np.ndarray]]]:
             for bucket, v in _split(values | {"begin": begins}, _bucket(values["key"], buckets)):
-                sent = {name: v[name].astype(kind) for name, kind in _STRETCH.items()}
-                yield bucket, sent | {"bytes": text[_spread(v["begin"], v["strings"] + LENGTH - 1)]}
+                sent = {name: v[name].astype(kind) for name, kind in STRETCH.items()}
+                yield bucket, sent | {"bytes": text[spread(v["begin"], v["strings"] + LENGTH - 1)]}
 
         return _packed(with_text(), names, "bucket")
 
@@ -236,7 +236,7 @@ def _gather_stretches(rows: DataFrame, buckets: int) -> DataFrame:
                     np.isin(key[a:b], wanted[owner[a]]) for a, b in zip(edges[:-1], edges[1:], strict=True))])
                 owner, offset, start, strings, key = (v[used] for v in (owner, offset, start, strings, key))
                 held.append((key, doc[owner], row[owner], start + offset, strings,
-                             text[_spread(start, strings + LENGTH - 1)]))
+                             text[spread(start, strings + LENGTH - 1)]))
                 size += len(held[-1][-1])
                 if size >= _FLUSH:
                     yield flushed(held)
@@ -244,69 +244,84 @@ def _gather_stretches(rows: DataFrame, buckets: int) -> DataFrame:
         if held:
             yield flushed(held)
 
-    return _gathered(rows.select("row", "doc", "text", "keys").mapInArrow(cut, _schema(names, "bucket")))
+    return _gathered(rows.select("row", "doc", "text", "keys").mapInArrow(cut, packed_schema(names, "bucket")))
 
 
-def _spread(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def spread(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All places of the ranges that start at ``begin``, one after the other."""
     ends = sizes.cumsum()
     return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(begin - ends + sizes, sizes)
 
 
-def repeated_strings(doc: np.ndarray, strings: np.ndarray, text: bytes) -> np.ndarray:
-    """For all strings of all stretches in order: whether a stretch of a smaller document has it too."""
+def sorted_strings(strings: np.ndarray, text: bytes) -> tuple[np.ndarray, ...]:
+    """``(which, begins, holder, order, first)``: the strings of all distinct stretches, equal ones side by side.
+
+    Stretch i equals distinct stretch ``which[i]``, which begins at
+    ``begins[which[i]]`` of the text of distinct stretches. ``order`` lists the
+    places there at which strings start, ``holder`` tells whose each place is,
+    and a new string begins at each of ``first`` in ``order``.
+    """
     ends = (strings + LENGTH - 1).cumsum().tolist()
     numbers: dict[bytes, int] = defaultdict(count().__next__)
     which = np.array([numbers[text[a:b]] for a, b in zip([0, *ends[:-1]], ends, strict=True)], np.int64)
-    least = np.full(len(numbers), np.iinfo(np.int64).max)
-    np.minimum.at(least, which, doc)
     sizes = np.array([len(s) for s in numbers], np.int64)
     joined = np.frombuffer(b"".join([*numbers, bytes(LENGTH + 8)]), np.uint8)
     begins = sizes.cumsum() - sizes
-    place = _spread(begins, sizes - LENGTH + 1)  # where the distinct stretches' strings start
+    place = spread(begins, sizes - LENGTH + 1)  # where the distinct stretches' strings start
     holder = np.full(len(joined), -1)
     holder[place] = np.repeat(np.arange(len(sizes)), sizes - LENGTH + 1)
     order = suffix_array(joined, LENGTH)
     order = order[holder[order] >= 0]
-    same = common_with_previous(joined, order, LENGTH)
-    first = np.flatnonzero(~same)
-    smallest = np.zeros(len(joined), np.int64)
+    return which, begins, holder, order, np.flatnonzero(~common_with_previous(joined, order, LENGTH))
+
+
+def repeated_strings(doc: np.ndarray, strings: np.ndarray, text: bytes) -> np.ndarray:
+    """For all strings of all stretches in order: whether a stretch of a smaller document has it too."""
+    which, begins, holder, order, first = sorted_strings(strings, text)
+    least = np.full(len(begins), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, doc)
+    smallest = np.zeros(len(holder), np.int64)
     smallest[order] = np.repeat(np.minimum.reduceat(least[holder[order]], first), np.diff(np.append(first, len(order))))
-    return smallest[_spread(begins[which], strings)] < np.repeat(doc, strings)
+    return smallest[spread(begins[which], strings)] < np.repeat(doc, strings)
+
+
+def key_parts(g: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, bytes]]:
+    """The stretches of whole keys and their text, as many at a time as one suffix array takes."""
+    sizes = g["strings"] + LENGTH - 1
+    begins = sizes.cumsum() - sizes
+    turn = np.argsort(g["key"], kind="stable")
+    key = g["key"][turn]
+    first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    share = (sizes[turn].cumsum() - sizes[turn])[first] // _SORTED
+    cuts = np.append(first[np.concatenate(([True], share[1:] != share[:-1]))], len(key))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        part = turn[a:b]
+        yield part, g["bytes"][spread(begins[part], sizes[part])].tobytes()
 
 
 def _repeats(gathered: DataFrame, buckets: int) -> DataFrame:
     """``(row, from, to)``: the ranges of bytes to remove from each document."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranges = _ByRow(["from", "to"], buckets)
-        for g in _groups(batches, _STRETCH | {"bytes": np.uint8}):
+        ranges = ByRow(["from", "to"], buckets)
+        for g in sorted_groups(batches, STRETCH | {"bytes": np.uint8}):
             g |= {name: g[name].astype(np.int64) for name in ("start", "strings")}
-            sizes = g["strings"] + LENGTH - 1
-            begins = sizes.cumsum() - sizes
-            turn = np.argsort(g["key"], kind="stable")
-            key = g["key"][turn]
-            first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-            # Whole keys, as many as one suffix array takes.
-            share = (sizes[turn].cumsum() - sizes[turn])[first] // _SORTED
-            cuts = np.append(first[np.concatenate(([True], share[1:] != share[:-1]))], len(key))
             out = []
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                part = turn[a:b]
+            for part, text in key_parts(g):
                 doc, strings = g["doc"][part], g["strings"][part]
-                gone = repeated_strings(doc, strings, g["bytes"][_spread(begins[part], sizes[part])].tobytes())
+                gone = repeated_strings(doc, strings, text)
                 owner = np.repeat(np.arange(len(part)), strings)
                 new = np.ones(len(gone) + 1, bool)
                 new[1:-1] = (gone[1:] != gone[:-1]) | (owner[1:] != owner[:-1])
                 edges = np.flatnonzero(new)
                 run = edges[:-1][gone[edges[:-1]]]
                 length = np.diff(edges)[gone[edges[:-1]]]
-                place = _spread(g["start"][part], strings)[run]
+                place = spread(g["start"][part], strings)[run]
                 out.append((g["row"][part][owner[run]], place, place + length - 1 + LENGTH))
             yield from ranges.add(*map(np.concatenate, zip(*out, strict=True)))
         yield from ranges.rest()
 
-    ranges = gathered.mapInArrow(found, _schema(["row", "from", "to"], "bucket"))
-    return _per_row(ranges, {"from": np.int64, "to": np.int64})
+    ranges = gathered.mapInArrow(found, packed_schema(["row", "from", "to"], "bucket"))
+    return per_row(ranges, {"from": np.int64, "to": np.int64})
 
 
 def _without(text: bytes, start: np.ndarray, end: np.ndarray) -> tuple[bytes, int]:
@@ -330,9 +345,9 @@ def without_repeats(docs: DataFrame, scratch: Scratch, *, id_col: str = "doc_id"
     rows = docs.select(F.col(id_col).alias("doc_id"), doc.alias("doc"), text.alias("text")).withColumn(
         "row", F.xxhash64("doc", "text"))
     total = docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
-    buckets = total // _BUCKET + 1
-    shared = scratch.keep(_shared_keys(rows, buckets), "shared")
-    gathered = _gather_stretches(rows.join(shared.hint("merge"), "row"), buckets)
+    buckets = total // BUCKET + 1
+    shared = scratch.keep(shared_keys(rows, buckets), "shared")
+    gathered = gather_stretches(rows.join(shared.hint("merge"), "row"), buckets)
     ranges = scratch.keep(_repeats(gathered, buckets), "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,7 @@ from marketlens.llm.substrings import (
     sorted_strings, spread)
 
 _NUMBERED = 1 << 16  # sources numbered by one task
+_SUMMED = 1 << 10  # texts summed at once
 # Where a text has strings of the same sources: bits of 64 neighbouring source numbers, the range of bytes, and how many
 # of its strings are the first of their kind in the text's source.
 _RANGE = {"word": np.int64, "bits": np.uint64, "from": np.uint32, "to": np.uint32, "firsts": np.uint32}
@@ -98,32 +99,35 @@ def _ranges(gathered: DataFrame, buckets: int) -> DataFrame:
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shared bytes and passages of a batch of texts by their source and each other one."""
+    """Shared bytes and passages of some texts at a time by their source and each other one."""
     for batch in batches:
-        if not batch.num_rows:
+        for at in range(0, batch.num_rows, _SUMMED):
+            yield _summed(batch.slice(at, _SUMMED))
+
+
+def _summed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    lists = {name: batch.column(name).to_pylist() for name in _RANGE}
+    r = {name: np.frombuffer(b"".join(lists[name]), kind) for name, kind in _RANGE.items()}
+    text = np.repeat(np.arange(batch.num_rows), [len(w) // 8 for w in lists["word"]])
+    turn = np.lexsort((r["from"], r["word"], text))
+    r, text = {name: v[turn] for name, v in r.items()}, text[turn]
+    source, copies = (batch.column(c).to_numpy() for c in ("source", "copies"))
+    out = []
+    for bit in range(64):
+        has = np.flatnonzero(r["bits"] >> np.uint64(bit) & np.uint64(1))
+        if not len(has):
             continue
-        lists = {name: batch.column(name).to_pylist() for name in _RANGE}
-        r = {name: np.frombuffer(b"".join(lists[name]), kind).astype(np.uint64 if name == "bits" else np.int64)
-             for name, kind in _RANGE.items()}
-        text = np.repeat(np.arange(batch.num_rows), [len(w) // 8 for w in lists["word"]])
-        turn = np.lexsort((r["from"], r["word"], text))
-        r, text = {name: v[turn] for name, v in r.items()}, text[turn]
-        source, copies = (batch.column(c).to_numpy() for c in ("source", "copies"))
-        out = []
-        for bit in range(64):
-            has = np.flatnonzero(r["bits"] >> np.uint64(bit) & np.uint64(1))
-            if not len(has):
-                continue
-            of, word, start, end = text[has], r["word"][has], r["from"][has], r["to"][has]
-            edge = _edges(of, word)
-            # Texts lie one after the other, so that one running maximum tells how far each is covered.
-            base = np.repeat(np.arange(len(edge)) << 32, np.diff(np.append(edge, len(has))))
-            covered = np.concatenate(([0], np.maximum.accumulate(base + end)[:-1]))
-            new = np.maximum(base + end - np.maximum(base + start, covered), 0)
-            out.append(pd.DataFrame({"source": source[of], "other": word << 6 | bit, "bytes": new * copies[of],
-                                     "passages": r["firsts"][has]}))
-        sums = pd.concat(out).groupby(["source", "other"], as_index=False).sum()
-        yield pa.RecordBatch.from_pandas(sums[sums["source"] != sums["other"]], preserve_index=False)
+        of, word = text[has], r["word"][has]
+        edge = _edges(of, word)
+        # Texts lie one after the other, so that one running maximum tells how far each is covered.
+        base = np.repeat(np.arange(len(edge)) << 32, np.diff(np.append(edge, len(has))))
+        start, end = base + r["from"][has], base + r["to"][has]
+        start[1:] = np.maximum(start[1:], np.maximum.accumulate(end)[:-1])
+        covered = np.add.reduceat(np.maximum(end - start, 0), edge) * copies[of[edge]]
+        out.append(pd.DataFrame({"source": source[of[edge]], "other": word[edge] << 6 | bit, "bytes": covered,
+                                 "passages": np.add.reduceat(r["firsts"][has].astype(np.int64), edge)}))
+    sums = pd.concat(out).groupby(["source", "other"], as_index=False).sum()
+    return pa.RecordBatch.from_pandas(sums[sums["source"] != sums["other"]], preserve_index=False)
 
 
 def source_overlap(docs: DataFrame, scratch: Scratch, *, source_col: str = "source", text_col: str = "text") -> DataFrame:

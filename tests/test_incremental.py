@@ -7,6 +7,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from marketlens.plans import jobs
@@ -94,6 +95,46 @@ def test_occasions_match_plain_grouping_whatever_arrives_first(spark, scratch):
     assert {r["key"][0] for r in state.collect()} == {"p"}
 
 
+class _CountedState:
+    """Stands in for a person's state and timers and notes every call."""
+
+    def __init__(self):
+        self.calls, self.kept = [], []
+
+    def getListState(self, name: str, schema: str) -> _CountedState:
+        return self
+
+    def get(self):
+        self.calls.append("get")
+        return iter(self.kept)
+
+    def put(self, occasions):
+        self.calls.append("put")
+        self.kept = occasions
+
+    def registerTimer(self, at: int):
+        self.calls.append(f"timer at {at}")
+
+    def deleteTimer(self, at: int):
+        self.calls.append(f"no timer at {at}")
+
+
+def test_occasions_call_their_state_only_as_often_as_needed():
+    state, person, day = _CountedState(), incremental.Occasions(), incremental.GAP_SECONDS
+    person.init(state)
+
+    def order(*times: int) -> list[tuple]:
+        state.calls = []
+        return [tuple(row) for row in person.handleInputRows(("p",), iter([Row(at=at) for at in times]), None)]
+
+    assert order(0, 3 * day) == [("p", 0, 0, 1), ("p", 3 * day, 3 * day, 1)]
+    assert state.calls == ["get", "put", f"timer at {(day + 1) * 1000}"]
+    assert order(4 * day) == [("p", 3 * day, 4 * day, 2)]
+    assert state.calls == ["get", "put"]
+    assert order(day, 2 * day) == [("p", 0, 4 * day, 5), ("p", 3 * day, 4 * day, 0)]
+    assert state.calls == ["get", "put", f"no timer at {(day + 1) * 1000}", f"timer at {(5 * day + 1) * 1000}"]
+
+
 def test_merge_takes_orders_without_customer_or_time(spark, small_dir, scratch):
     wh = Warehouse(spark, small_dir)
     orders = wh.raw["shop_orders"]

@@ -37,6 +37,19 @@ def test_monthly_stream_equals_batch_counts_across_restarts(spark, small_dir, sc
     assert again.exceptAll(expected).count() == 0
 
 
+def _micro_batches(out: str) -> int:
+    return len([name for name in os.listdir(os.path.join(out, "checkpoint", "commits")) if name.isdigit()])
+
+
+def test_monthly_stream_takes_waiting_files_together(spark, small_dir, scratch):
+    src, out = os.path.join(scratch, "orders"), os.path.join(scratch, "out")
+    _split_into_files(os.path.join(small_dir, "shop_orders.parquet"), src, 6)
+    got = incremental.orders_monthly_stream(spark, src, out)
+    expected = incremental.monthly_order_counts(Warehouse(spark, small_dir).stg_orders)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert _micro_batches(out) <= 2  # the second one only drops old ids
+
+
 def _orders(spark, rows: list[tuple[str, str | None]], path: str) -> None:
     """Add a file of delivered orders, each of the customer with its own id."""
     frame = spark.createDataFrame([(o, o, "delivered", at, None, None, None, "2018-12-31 00:00:00") for o, at in rows],

@@ -172,6 +172,14 @@ def test_latest_review_stream_equals_batch(spark, small_dir, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_latest_review_stream_takes_waiting_files_together(spark, small_dir, scratch):
+    src, out = os.path.join(scratch, "reviews"), os.path.join(scratch, "out")
+    _split_into_files(os.path.join(small_dir, "order_reviews.parquet"), src, 6)
+    got, expected = incremental.reviews_latest_stream(spark, src, out), Warehouse(spark, small_dir).latest_review
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert _micro_batches(out) == 1
+
+
 def test_merge_equals_rebuild_and_resumes(spark, small_dir, scratch):
     wh = Warehouse(spark, small_dir)
     out = os.path.join(scratch, "merge")

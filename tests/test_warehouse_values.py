@@ -12,6 +12,7 @@ import pytest
 
 from marketlens import operators
 from marketlens.plans import jobs, publish
+from marketlens.plans.warehouse import Warehouse
 from marketlens.sources.raw import RAW_TABLES
 from marketlens.sources.store import TableStore
 
@@ -60,3 +61,8 @@ def test_values(spark, small_dir, built, reference):
     assert len(got) == len(want) > 0
     for a, b in zip(got, want, strict=True):
         assert all(map(alike, a, b)), dict(zip(columns, zip(a, b, strict=True), strict=True))
+
+
+def test_centroids_parse_each_coordinate_once(spark, small_dir):
+    plan = Warehouse(spark, small_dir).zip_centroids._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" as double)") == 2
